@@ -94,3 +94,18 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> list[tuple]:
                  .orderBy("path").collect())
         out += [(os.path.basename(r["path"]), r["length"], r["mtime"]) for r in files]
     return out
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) for reading a table as a file stream.
+
+    A streaming file source watches a folder. A table stored as a folder of
+    part files is watched as it is; a table stored as one file is watched
+    through its parent folder, filtered to that file name.
+    """
+    files = (spark.read.format("binaryFile").load(path).select("path")
+             .limit(2).collect())
+    name = os.path.basename(path.rstrip("/"))
+    if len(files) == 1 and os.path.basename(files[0]["path"]) == name:
+        return os.path.dirname(path.rstrip("/")) or ".", name
+    return path, None
