@@ -40,6 +40,14 @@ TARGET = "sum_7yr_gp"
 NB_EXCLUDED = ["id", "player_name", "draft_year", "po_plus_minus_norm",
                "sum_7yr_gp", "sum_7yr_toi", "gp_greater_than_0", "loaded_at"]
 
+# Naive Bayes features of draft_normalized, as its schema gives them (every
+# column but the excluded ones; strings are the categorical ones).
+NB_NUMERIC = ["draft_age_norm", "height_norm", "weight_norm", "overall", "css_rank_norm",
+              "rs_gp_norm", "rs_g_norm", "rs_a_norm", "rs_p_norm", "rs_pim_norm",
+              "rs_plus_minus_norm", "po_gp_norm", "po_g_norm", "po_a_norm", "po_p_norm",
+              "po_pim_norm"]
+NB_CATEGORICAL = ["country_group", "position"]
+
 # Default cohorts of the two studies, used where no cohort_plan is read.
 NB_TRAIN_YEARS = [1998, 1999, 2000]
 NB_TEST_YEARS = [2001]
@@ -62,6 +70,14 @@ REG_DROPPED = ["id", "overall", "player_name", "country", "drafted_by",
 POOL_NB_NUMERIC = ["draft_age", "height", "weight", "overall", "css_rank", *GAME_STATS]
 POOL_NB_CATEGORICAL = ["country_group", "position"]
 
+# Double columns of the two draft tables (every one is checked for gaps).
+NORMALIZED_DOUBLES = ["draft_age_norm", "height_norm", "weight_norm", "css_rank_norm",
+                      "rs_gp_norm", "rs_g_norm", "rs_a_norm", "rs_p_norm", "rs_pim_norm",
+                      "rs_plus_minus_norm", "po_gp_norm", "po_g_norm", "po_a_norm", "po_p_norm",
+                      "po_pim_norm", "po_plus_minus_norm", "sum_7yr_gp", "sum_7yr_toi"]
+PREPROCESSED_DOUBLES = ["draft_age", "height", "weight", "css_rank", *GAME_STATS,
+                        "sum_7yr_gp", "sum_7yr_toi"]
+
 # Rules of validate_draft_rows: the exact values the jobs expect.
 LABEL_VALUES = ["yes", "no"]
 COUNTRY_GROUPS = ["EURO", "CAN", "USA"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import naive_bayes as nb
 from cohortlab.operators import quality
 from cohortlab.operators.versions import latest_rows, upsert, version_audit as audit
-from cohortlab.plans import draft
+from cohortlab.plans import draft, sql_text
 from cohortlab.session import fingerprint, run_folder
 from cohortlab.sources.files import input_fingerprint, run_stage, write_parquet
 from cohortlab.sources.tables import read_table, table_path
@@ -151,3 +151,56 @@ def nightly_draft_refresh(spark: SparkSession, base_dir: str,
     pool = read_table(spark, base_dir, draft.POOL)
     return run_stage(spark, os.path.join(out_dir, "scored_pool"),
                      lambda: score_pool(model, pool))
+
+
+# -- reference SQL ------------------------------------------------------------
+
+# One current row per player of draft_preprocessed, with its version count.
+CURRENT_PLAYER_VERSIONS_SQL = f"""WITH cur AS ({sql_text.current('draft_preprocessed')}),
+v AS (SELECT id, count(DISTINCT loaded_at) AS versions FROM draft_preprocessed GROUP BY id)
+SELECT c.id, c.player_name, c.draft_year, c.sum_7yr_gp, c.sum_7yr_toi, c.gp_greater_than_0,
+       c.loaded_at, v.versions
+FROM cur c JOIN v ON c.id = v.id"""
+
+
+def _audit_sql(table: str) -> str:
+    return f"""SELECT '{table}' AS source_table, id, count(*) AS rows,
+       count(DISTINCT loaded_at) AS versions, min(loaded_at) AS first_loaded,
+       max(loaded_at) AS last_loaded,
+       coalesce(min(gp_greater_than_0) <> max(gp_greater_than_0), false) AS label_changed
+FROM {table} GROUP BY id HAVING count(*) > 1"""
+
+
+# Players stored more than once in either draft table.
+VERSION_AUDIT_SQL = _audit_sql("draft_normalized") + "\nUNION ALL\n" + _audit_sql(
+    "draft_preprocessed")
+
+
+def _failures_sql(table: str, doubles) -> str:
+    keep = f"SELECT '{table}' AS source_table, id, loaded_at"
+    gaps = " OR ".join(sql_text.missing(c, True) for c in doubles)
+    return "\nUNION ALL\n".join([
+        f"{keep}, 'label' AS reason FROM {table} WHERE gp_greater_than_0 IS NULL "
+        "OR gp_greater_than_0 NOT IN ('yes', 'no')",
+        f"{keep}, 'country_group' FROM {table} WHERE country_group IS NULL "
+        "OR country_group NOT IN ('EURO', 'CAN', 'USA')",
+        f"{keep}, 'position' FROM {table} WHERE position IS NULL "
+        "OR position NOT IN ('C', 'L', 'R', 'D')",
+        f"{keep}, 'missing_number' FROM {table} WHERE {gaps}"])
+
+
+# Every failed rule of every stored row of both draft tables.
+VALIDATE_DRAFT_ROWS_SQL = (_failures_sql("draft_normalized", draft.NORMALIZED_DOUBLES)
+                           + "\nUNION ALL\n"
+                           + _failures_sql("draft_preprocessed", draft.PREPROCESSED_DOUBLES))
+# Naive Bayes fitted on all labelled current players, scoring the pool.
+SCORE_PROSPECT_POOL_SQL = ("WITH cur AS (" + sql_text.current("draft_preprocessed") + "),\n"
+                           + sql_text.naive_bayes_ctes("SELECT * FROM cur", draft.LABEL,
+                                                       draft.POOL_NB_NUMERIC,
+                                                       draft.POOL_NB_CATEGORICAL)
+                           + ",\n" + sql_text.naive_bayes_scoring_ctes(
+                               "SELECT * FROM prospect_pool", "prospect_id",
+                               draft.POOL_NB_NUMERIC, draft.POOL_NB_CATEGORICAL)
+                           + "\nSELECT prospect_id, log_odds, prediction FROM scored")
+# The nightly run returns the rescored pool.
+NIGHTLY_DRAFT_REFRESH_SQL = SCORE_PROSPECT_POOL_SQL

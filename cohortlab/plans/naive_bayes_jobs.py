@@ -17,27 +17,114 @@ from cohortlab.functions.columns import gaussian_log_density, nan_to_null
 from cohortlab.operators import naive_bayes as nb
 from cohortlab.operators.splits import class_filter, plan_years
 from cohortlab.operators.stats import moments, moments_with_total
-from cohortlab.plans import draft
+from cohortlab.plans import draft, sql_text
 from cohortlab.session import run_folder
 from cohortlab.sources.files import write_parquet
 from cohortlab.sources.tables import read_table
 
+_CUR = sql_text.current("draft_normalized")
+_NB_TRAIN = "SELECT * FROM cur WHERE draft_year IN (1998, 1999, 2000)"
+_NB_TEST = "SELECT * FROM cur WHERE draft_year = 2001"
+_PLAN_TRAIN = ("SELECT * FROM cur WHERE draft_year IN (SELECT draft_year FROM cohort_plan "
+               "WHERE study = 'naive_bayes' AND role = 'train')")
+_PLAN_TEST = ("SELECT * FROM cur WHERE draft_year IN (SELECT draft_year FROM cohort_plan "
+              "WHERE study = 'naive_bayes' AND role = 'test')")
+
+
+def _nb_sql(select: str, train: str = _NB_TRAIN, test: str | None = _NB_TEST) -> str:
+    parts = [f"cur AS ({_CUR})",
+             sql_text.naive_bayes_ctes(train, draft.LABEL, draft.NB_NUMERIC,
+                                       draft.NB_CATEGORICAL)]
+    if test is not None:
+        parts.append(sql_text.naive_bayes_scoring_ctes(test, "id", draft.NB_NUMERIC,
+                                                       draft.NB_CATEGORICAL))
+    return "WITH " + ",\n".join(parts) + "\n" + select
+
+
+# Per class count, mean and population variance of each numeric feature.
+CLASS_GAUSSIAN_STATS_SQL = _nb_sql("SELECT feature, label, n, mean, variance FROM gauss",
+                                   test=None)
+# Per class frequency of each categorical level.
+CLASS_CATEGORY_FREQ_SQL = _nb_sql("SELECT feature, label, level, n, prob FROM freq",
+                                  test=None)
+# Share of each class among labelled training players.
+CLASS_PRIORS_SQL = _nb_sql("SELECT label, n, prior FROM priors", test=None)
+# The two classes' level frequencies side by side.
+ALIGN_CLASS_TABLES_SQL = _nb_sql(
+    "SELECT feature, level, coalesce(max(CASE WHEN label = 'yes' THEN prob END), 0) AS prob_yes,"
+    " coalesce(max(CASE WHEN label = 'no' THEN prob END), 0) AS prob_no"
+    " FROM freq GROUP BY feature, level", test=None)
+# The long model table.
+NAIVE_BAYES_FIT_SQL = _nb_sql("SELECT * FROM nb_model", test=None)
+# Per test player and usable feature, the log-likelihood under each class.
+LIKELIHOOD_LOOKUP_SQL = _nb_sql("SELECT id, feature, log_yes, log_no FROM lookup")
+# Log-odds of 'yes' for each test player.
+LOG_ODDS_SQL = _nb_sql("SELECT id, log_odds FROM scored")
+# Predicted label of each test player.
+THRESHOLD_LABEL_SQL = _nb_sql("SELECT id, prediction FROM scored")
+# Log-odds and prediction of each test player.
+NAIVE_BAYES_PREDICT_SQL = _nb_sql("SELECT id, log_odds, prediction FROM scored")
+# Test rows, correct predictions and their share.
+ACCURACY_SQL = _nb_sql(
+    "SELECT count(*) AS test_rows,"
+    " count(*) FILTER (WHERE s.prediction = c.gp_greater_than_0) AS correct,"
+    " CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE s.prediction = c.gp_greater_than_0)"
+    " AS DOUBLE) / count(*) END AS accuracy FROM scored s JOIN cur c ON s.id = c.id")
+# Each prediction with the stored label of its id.
+ATTACH_TARGET_SQL = _nb_sql(
+    "SELECT s.id, s.prediction, c.gp_greater_than_0 AS label"
+    " FROM scored s LEFT JOIN cur c ON s.id = c.id")
+# The whole study, cohorts from cohort_plan.
+NAIVE_BAYES_DRAFT_JOB_SQL = _nb_sql(
+    "SELECT s.id, s.log_odds, s.prediction, c.gp_greater_than_0 AS label,"
+    " coalesce(s.prediction = c.gp_greater_than_0, false) AS correct"
+    " FROM scored s JOIN cur c ON s.id = c.id", _PLAN_TRAIN, _PLAN_TEST)
+# Scoring with a stored and reloaded model gives the study's rows.
+NAIVE_BAYES_MODEL_ROUNDTRIP_SQL = _nb_sql(
+    "SELECT id, log_odds, prediction FROM scored", _PLAN_TRAIN, _PLAN_TEST)
+# Class densities of weight_norm for each 2001 player with a value.
+GAUSSIAN_DENSITY_SQL = _nb_sql("""SELECT t.id,
+  exp(-ln(2 * pi() * gy.v) / 2 - (t.x - gy.mean) * (t.x - gy.mean) / (2 * gy.v)) AS density_yes,
+  exp(-ln(2 * pi() * gn.v) / 2 - (t.x - gn.mean) * (t.x - gn.mean) / (2 * gn.v)) AS density_no,
+  -ln(2 * pi() * gy.v) / 2 - (t.x - gy.mean) * (t.x - gy.mean) / (2 * gy.v) AS log_yes,
+  -ln(2 * pi() * gn.v) / 2 - (t.x - gn.mean) * (t.x - gn.mean) / (2 * gn.v) AS log_no
+FROM (SELECT id, """ + sql_text.clean("weight_norm") + """ AS x FROM cur WHERE draft_year = 2001) t,
+  (SELECT mean, greatest(variance, 1e-9) AS v FROM gauss
+   WHERE feature = 'weight_norm' AND label = 'yes') gy,
+  (SELECT mean, greatest(variance, 1e-9) AS v FROM gauss
+   WHERE feature = 'weight_norm' AND label = 'no') gn
+WHERE t.x IS NOT NULL""", test=None)
+# Mean of weight_norm over all current players.
+MLE_MEAN_SQL = f"""WITH cur AS ({_CUR})
+SELECT count(x) AS n, avg(x) AS mean
+FROM (SELECT {sql_text.clean('weight_norm')} AS x FROM cur)"""
+# Population variance of weight_norm over all current players.
+MLE_VARIANCE_SQL = f"""WITH cur AS ({_CUR})
+SELECT count(x) AS n, var_pop(x) AS variance
+FROM (SELECT {sql_text.clean('weight_norm')} AS x FROM cur)"""
+# weight_norm of the current players labelled 'yes'.
+CLASS_FILTER_SQL = f"""WITH cur AS ({_CUR})
+SELECT id, weight_norm FROM cur WHERE gp_greater_than_0 = 'yes'"""
+_ALL_NUMERIC = ["draft_age_norm", "height_norm", "weight_norm", "overall", "css_rank_norm",
+                "rs_gp_norm", "rs_g_norm", "rs_a_norm", "rs_p_norm", "rs_pim_norm",
+                "rs_plus_minus_norm", "po_gp_norm", "po_g_norm", "po_a_norm", "po_p_norm",
+                "po_pim_norm", "po_plus_minus_norm", "sum_7yr_gp", "sum_7yr_toi"]
+# Mean and variance of every numeric column, overall and per class.
+GAUSSIAN_REPORT_ALL_FEATURES_SQL = f"""WITH cur AS ({_CUR}),
+v AS ({sql_text.numeric_long('cur', _ALL_NUMERIC, ['gp_greater_than_0 AS label'], 'column')})
+SELECT "column", 'all' AS grp, count(x) AS n, avg(x) AS mean, var_pop(x) AS variance
+FROM v GROUP BY "column"
+UNION ALL
+SELECT "column", label, count(x), avg(x), var_pop(x) FROM v
+WHERE label IS NOT NULL GROUP BY "column", label"""
+
 # Estimates of weight_norm over all current players and within each class.
-GAUSSIAN_REPORT_SQL = """
-WITH cur AS (
-  SELECT * FROM draft_normalized
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1
-), v AS (
-  SELECT gp_greater_than_0 AS label,
-         CASE WHEN isnan(weight_norm) THEN NULL ELSE weight_norm END AS x
-  FROM cur
-)
+GAUSSIAN_REPORT_SQL = f"""WITH cur AS ({_CUR}),
+v AS (SELECT gp_greater_than_0 AS label, {sql_text.clean('weight_norm')} AS x FROM cur)
 SELECT 'all' AS grp, count(x) AS n, avg(x) AS mean, var_pop(x) AS variance FROM v
 UNION ALL
 SELECT label, count(x), avg(x), var_pop(x) FROM v
-WHERE label IS NOT NULL GROUP BY label
-"""
-
+WHERE label IS NOT NULL GROUP BY label"""
 
 def _current(spark: SparkSession, base_dir: str,
              columns: Sequence[str] | None = None) -> DataFrame:

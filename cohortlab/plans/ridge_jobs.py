@@ -40,7 +40,7 @@ from cohortlab.operators.splits import (fold_complement as complement_rows,
                                         fold_layout, hex_prefix_bucket, kfold_assign,
                                         plan_years, random_split as split_randomly,
                                         row_position as number_rows, seeded_shuffle)
-from cohortlab.plans import draft
+from cohortlab.plans import draft, sql_text
 from cohortlab.session import reliable_checkpoint, run_folder
 from cohortlab.sources.files import read_tsv, write_parquet, write_tsv
 from cohortlab.sources.tables import read_table
@@ -335,15 +335,21 @@ def target_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pairwise_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product of every pair of base terms of each regression row."""
+    """Product of every pair of base terms of each regression row.
+
+    The products come from one higher-order expression over the base array
+    and are exploded with their position; the term name is looked up by
+    position in a literal array, so the plan stays small whatever the
+    number of pairs."""
+    from cohortlab.operators.features import with_pairs
     prep = prepare(spark, base_dir, checkpoint=False)
     base_terms = prep.spec.base_terms()
-    pairs = pair_terms(base_terms)
+    d = len(base_terms)
+    names = F.array(*[F.lit(n) for _, _, n in pair_terms(base_terms)])
     staged = prep.base()
-    cells = F.array(*[F.struct(F.lit(n).alias("term"),
-                               (F.col("_base")[i] * F.col("_base")[j]).alias("value"))
-                      for i, j, n in pairs])
-    return staged.select("id", F.inline(cells))
+    products = F.slice(with_pairs(F.col("_base"), d), d + 1, d * (d - 1) // 2)
+    return (staged.select("id", F.posexplode(products).alias("_k", "value"))
+            .select("id", F.element_at(names, F.col("_k") + 1).alias("term"), "value"))
 
 
 def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -611,3 +617,138 @@ def feature_moments_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = draft.current_rows(spark, base_dir, draft.PREPROCESSED, ["draft_year", *cols])
     return moments(cur, cols, by=["draft_year"], with_nulls=True).select(
         "draft_year", "column", "n", "nulls", "mean", "variance")
+
+
+# -- reference SQL ------------------------------------------------------------
+
+_CUR = sql_text.current("draft_preprocessed")
+_COMPLETE = " AND ".join(f"NOT {sql_text.missing(c, c not in draft.REG_CATEGORICAL)}"
+                         for c in draft.REG_USED)
+_REG = (f"SELECT *, CASE WHEN draft_year IN (2004, 2005, 2006) THEN 'train' ELSE 'test' END"
+        f" AS split FROM cur WHERE draft_year IN (2004, 2005, 2006, 2007) AND {_COMPLETE}")
+# CTEs ``cur`` (current rows) and ``reg`` (complete study rows with split).
+REGRESSION_CTES = f"cur AS ({_CUR}),\nreg AS ({_REG})"
+_NUM_INDEX = ", ".join(f"('{c}', {i})" for i, c in enumerate(draft.REG_NUMERIC))
+_CAT_ORDER = ", ".join(f"('{c}', {i})" for i, c in enumerate(draft.REG_CATEGORICAL))
+_VOCAB = f"""vocab AS (SELECT "column", level, row_number() OVER (ORDER BY o.k, level) - 1 AS k
+  FROM (SELECT DISTINCT "column", level FROM ({sql_text.string_long(
+      "(SELECT * FROM reg WHERE split = 'train')", draft.REG_CATEGORICAL, [], '"column"')})
+        WHERE level IS NOT NULL) v
+  JOIN (VALUES {_CAT_ORDER}) o(c, k) ON v."column" = o.c)"""
+
+# Rows of the study lacking the target or a feature, with the missing names.
+QUARANTINE_INCOMPLETE_ROWS_SQL = f"""WITH cur AS ({_CUR})
+SELECT id, draft_year, missing FROM (
+  SELECT id, draft_year, concat_ws(',', {", ".join(
+      f"CASE WHEN {sql_text.missing(c, c not in draft.REG_CATEGORICAL)} THEN '{c}' END"
+      for c in draft.REG_USED)}) AS missing
+  FROM cur WHERE draft_year IN (2004, 2005, 2006, 2007)) WHERE missing <> ''"""
+# Every stored row without the identifier, outcome and unused columns.
+DROP_COLUMNS_SQL = ("SELECT * EXCLUDE (" + ", ".join(draft.REG_DROPPED)
+                    + ") FROM draft_preprocessed")
+# The target of each current player.
+FEATURE_TARGET_SPLIT_SQL = f"WITH cur AS ({_CUR}) SELECT id, draft_year, sum_7yr_gp FROM cur"
+# Planned role of each current player of a planned year.
+COHORT_SPLIT_SQL = f"""WITH cur AS ({_CUR})
+SELECT c.id, c.draft_year, p.role FROM cur c
+JOIN (SELECT DISTINCT draft_year, role FROM cohort_plan WHERE study = 'regression') p
+  ON c.draft_year = p.draft_year"""
+# Levels of each categorical feature among regression train rows.
+DISTINCT_LEVELS_SQL = f"""WITH {REGRESSION_CTES}
+SELECT "column", level, count(*) AS n FROM ({sql_text.string_long(
+    "(SELECT * FROM reg WHERE split = 'train')", draft.REG_CATEGORICAL, [], '"column"')})
+WHERE level IS NOT NULL GROUP BY "column", level"""
+# Indicator value of every regression row and vocabulary term.
+ONE_HOT_SQL = f"""WITH {REGRESSION_CTES}, {_VOCAB},
+cells AS ({sql_text.string_long('reg', draft.REG_CATEGORICAL, ['id'], '"column"')})
+SELECT c.id, v."column" || '_' || v.level AS term,
+       CASE WHEN c.level = v.level THEN 1.0 ELSE 0.0 END AS value
+FROM cells c JOIN vocab v ON c."column" = v."column" """
+
+
+def _scaled_sql(columns, spread: str, by_split: bool = True) -> str:
+    """(id, split, column, value) of each regression row and column."""
+    group = "split, " if by_split else ""
+    stats_src = "long" if by_split else "(SELECT * FROM long WHERE split = 'train')"
+    join = "USING (split, \"column\")" if by_split else "USING (\"column\")"
+    return f"""WITH {REGRESSION_CTES},
+long AS ({sql_text.numeric_long('reg', columns, ['id', 'split'], '"column"')}),
+st AS (SELECT {group}"column", avg(x) AS m, {spread}(x) AS s FROM {stats_src}
+       GROUP BY {group}"column")
+SELECT id, split, "column", CASE WHEN s = 0 THEN 0.0 ELSE (x - m) / s END AS value
+FROM long JOIN st {join}"""
+
+
+# (x - mean) / population variance per split, numeric features and target.
+VARIANCE_SCALE_SQL = _scaled_sql([*draft.REG_NUMERIC, draft.TARGET], "var_pop")
+# (x - mean) / population standard deviation per split.
+ZSCORE_SCALE_SQL = _scaled_sql(draft.REG_NUMERIC, "stddev_pop")
+# Z-scores with the statistics of the train rows.
+ZSCORE_SCALE_TRAIN_FIT_SQL = _scaled_sql(draft.REG_NUMERIC, "stddev_pop", by_split=False)
+# The target standardised on train rows and mapped back.
+TARGET_SCALE_SQL = f"""WITH {REGRESSION_CTES},
+tr AS (SELECT * FROM reg WHERE split = 'train'),
+st AS (SELECT avg(sum_7yr_gp) AS m, stddev_pop(sum_7yr_gp) AS s FROM tr),
+sc AS (SELECT id, CASE WHEN s = 0 THEN 0.0 ELSE (sum_7yr_gp - m) / s END AS scaled, m, s
+       FROM tr, st)
+SELECT id, scaled, scaled * s + m AS restored FROM sc"""
+# Product of every pair of base terms of each regression row.
+PAIRWISE_INTERACTIONS_SQL = f"""WITH {REGRESSION_CTES}, {_VOCAB},
+long AS ({sql_text.numeric_long('reg', draft.REG_NUMERIC, ['id', 'split'], '"column"')}),
+st AS (SELECT split, "column", avg(x) AS m, var_pop(x) AS s FROM long GROUP BY split, "column"),
+idx AS (SELECT * FROM (VALUES {_NUM_INDEX}) t(c, k)),
+num AS (SELECT l.id, l."column" AS term, i.k AS k,
+               CASE WHEN s = 0 THEN 0.0 ELSE (x - m) / s END AS value
+        FROM long l JOIN st USING (split, "column") JOIN idx i ON l."column" = i.c),
+cells AS ({sql_text.string_long('reg', draft.REG_CATEGORICAL, ['id'], '"column"')}),
+ind AS (SELECT c.id, v."column" || '_' || v.level AS term, {len(draft.REG_NUMERIC)} + v.k AS k,
+               CASE WHEN c.level = v.level THEN 1.0 ELSE 0.0 END AS value
+        FROM cells c JOIN vocab v ON c."column" = v."column"),
+base AS (SELECT * FROM num UNION ALL SELECT * FROM ind)
+SELECT a.id, a.term || '_' || b.term AS term, a.value * b.value AS value
+FROM base a JOIN base b ON a.id = b.id AND a.k < b.k"""
+_SHUFFLED = f"""{REGRESSION_CTES},
+sh AS (SELECT id, md5('7:' || CAST(id AS VARCHAR)) AS shuffle_key FROM reg WHERE split = 'train'),
+pos AS (SELECT id, shuffle_key, row_number() OVER (ORDER BY shuffle_key, id) - 1 AS pos FROM sh),
+nn AS (SELECT count(*) AS n FROM sh)"""
+# The seed-7 shuffle key of each regression train row.
+SEEDED_SHUFFLE_SQL = f"WITH {_SHUFFLED} SELECT id, shuffle_key FROM sh"
+# Position of each train row in the shuffled order.
+ROW_POSITION_SQL = f"WITH {_SHUFFLED} SELECT id, pos FROM pos"
+# Fold slot of each shuffled train row (nine equal folds and the remainder).
+KFOLD_ASSIGN_SQL = f"""WITH {_SHUFFLED}
+SELECT id, pos, CAST(floor(pos / (n // 9)) AS INTEGER) AS fold FROM pos, nn"""
+# For each fold slot, the train rows outside it.
+FOLD_COMPLEMENT_SQL = f"""WITH {_SHUFFLED},
+kf AS (SELECT id, CAST(floor(pos / (n // 9)) AS INTEGER) AS fold FROM pos, nn)
+SELECT CAST(r.slot AS INTEGER) AS fold, kf.id FROM kf, range(10) r(slot) WHERE r.slot <> kf.fold"""
+# Fitting rows (first two thirds of the shuffled order) and validation rows.
+TAIL_HOLDOUT_SQL = f"""WITH {_SHUFFLED}
+SELECT id, pos, CASE WHEN pos < floor(n * (1 - 0.33)) THEN 'fit' ELSE 'validate' END AS role
+FROM pos, nn"""
+# Random train and test sets of exactly the cohorts' sizes.
+RANDOM_SPLIT_SQL = f"""WITH cur AS ({_CUR}),
+plan AS (SELECT DISTINCT draft_year, role FROM cohort_plan WHERE study = 'regression'),
+sizes AS (SELECT count(*) FILTER (WHERE p.role = 'train') AS n_train,
+                 count(*) FILTER (WHERE p.role = 'test') AS n_test
+          FROM cur c JOIN plan p ON c.draft_year = p.draft_year),
+ordered AS (SELECT id, row_number() OVER (ORDER BY md5('7:' || CAST(id AS VARCHAR)), id) - 1
+                   AS pos FROM cur)
+SELECT id, CASE WHEN pos < n_train THEN 'train' ELSE 'test' END AS role
+FROM ordered, sizes WHERE pos < n_train + n_test"""
+# Prospect-pool levels and whether the training vocabulary has them.
+POOL_LEVEL_COVERAGE_SQL = f"""WITH {REGRESSION_CTES},
+vocab AS (SELECT DISTINCT "column", level FROM ({sql_text.string_long(
+    "(SELECT * FROM reg WHERE split = 'train')", draft.REG_CATEGORICAL, [], '"column"')})
+    WHERE level IS NOT NULL),
+pool AS ({sql_text.string_long('prospect_pool', draft.REG_CATEGORICAL, [], '"column"')})
+SELECT p."column", p.level, count(*) AS n, bool_or(v.level IS NOT NULL) AS known
+FROM pool p LEFT JOIN vocab v ON p."column" = v."column" AND p.level = v.level
+WHERE p.level IS NOT NULL GROUP BY p."column", p.level"""
+# Per draft year mean and variance of each raw numeric column.
+FEATURE_MOMENTS_BY_YEAR_SQL = f"""WITH cur AS ({_CUR}),
+long AS ({sql_text.numeric_long('cur', [*draft.REG_NUMERIC, draft.TARGET], ['draft_year'],
+                                '"column"')})
+SELECT draft_year, "column", count(x) AS n, count(*) - count(x) AS nulls, avg(x) AS mean,
+       var_pop(x) AS variance
+FROM long GROUP BY draft_year, "column" """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans import draft
+from cohortlab.plans import draft, sql_text
 from cohortlab.session import fingerprint, run_folder
 from cohortlab.sources.files import input_fingerprint
 from cohortlab.sources.tables import read_table, table_path
@@ -50,3 +50,15 @@ def streaming_naive_bayes_update(spark: SparkSession, base_dir: str,
     keep = draft.years_filter(draft.NB_TRAIN_YEARS) & F.col(draft.LABEL).isNotNull()
     return stream_class_statistics(spark, source, root, draft.LABEL, numeric, categorical,
                                    keep, max_files_per_trigger)
+
+
+# The latest stored version of every player of draft_normalized.
+STREAM_UPSERT_DRAFT_ROWS_SQL = (
+    f"WITH cur AS ({sql_text.current('draft_normalized')}) "
+    "SELECT id, draft_year, sum_7yr_gp, gp_greater_than_0, loaded_at FROM cur")
+# The Naive Bayes model table of every stored 1998-2000 labelled row.
+STREAMING_NAIVE_BAYES_UPDATE_SQL = (
+    "WITH " + sql_text.naive_bayes_ctes(
+        "SELECT * FROM draft_normalized WHERE draft_year IN (1998, 1999, 2000)",
+        draft.LABEL, draft.NB_NUMERIC, draft.NB_CATEGORICAL)
+    + "\nSELECT * FROM nb_model")
