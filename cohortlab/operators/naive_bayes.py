@@ -76,29 +76,49 @@ def class_category_freq(df: DataFrame, label: str,
     return counts.withColumn("prob", F.col("n") / F.sum("n").over(per_class))
 
 
+def model_cells(df: DataFrame, label: str, numeric: Sequence[str],
+                categorical: Sequence[str]) -> DataFrame:
+    """``(kind, feature, label, level, x)``: per labelled row one prior cell,
+    one cell per numeric feature (value in ``x``, NaN as null) and one per
+    non-null categorical level. A narrow ``inline``."""
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    cells = [F.struct(F.lit("prior").alias("kind"), none_s.alias("feature"),
+                      none_s.alias("level"), none_d.alias("x"))]
+    cells += [F.struct(F.lit("gaussian").alias("kind"), F.lit(f).alias("feature"),
+                       none_s.alias("level"), nan_to_null(f).alias("x")) for f in numeric]
+    cells += [F.struct(F.lit("category").alias("kind"), F.lit(f).alias("feature"),
+                       F.col(f).cast("string").alias("level"), none_d.alias("x"))
+              for f in categorical]
+    return (df.filter(F.col(label).isNotNull())
+            .select(F.col(label).cast("string").alias("label"), F.inline(F.array(*cells)))
+            .filter((F.col("kind") != "category") | F.col("level").isNotNull()))
+
+
 def fit(df: DataFrame, label: str, numeric: Sequence[str],
         categorical: Sequence[str]) -> DataFrame:
-    """The model table of a Naive Bayes fit on the labelled rows of ``df``."""
-    priors = class_priors(df, label).select(
-        F.lit(None).cast("string").alias("feature"), F.lit("prior").alias("kind"),
-        "label", F.lit(None).cast("string").alias("level"), "n",
-        F.lit(None).cast("double").alias("mean"),
-        F.lit(None).cast("double").alias("variance"), F.col("prior").alias("prob"))
-    parts = [priors]
-    if numeric:
-        parts.append(class_gaussian_stats(df, label, numeric).select(
-            "feature", F.lit("gaussian").alias("kind"), "label",
-            F.lit(None).cast("string").alias("level"), "n", "mean", "variance",
-            F.lit(None).cast("double").alias("prob")))
-    if categorical:
-        parts.append(class_category_freq(df, label, categorical).select(
-            "feature", F.lit("category").alias("kind"), "label", "level", "n",
-            F.lit(None).cast("double").alias("mean"),
-            F.lit(None).cast("double").alias("variance"), "prob"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*MODEL_COLUMNS)
+    """The model table of a Naive Bayes fit on the labelled rows of ``df``.
+
+    One scan and one aggregation: every row becomes its model cells, and one
+    ``groupBy(kind, feature, label, level)`` with partial aggregation gives
+    the counts, means and population variances; the priors and frequencies
+    divide by totals over that small result.
+    """
+    x = F.col("x")
+    sums = (model_cells(df, label, numeric, categorical)
+            .groupBy("kind", "feature", "label", "level")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.count(x).alias("_n"),
+                 F.avg(x).alias("_mean"), F.var_pop(x).alias("_var")))
+    per_label = Window.partitionBy("kind", "feature", "label")
+    per_kind = Window.partitionBy("kind")
+    gauss = F.col("kind") == "gaussian"
+    return sums.select(
+        "feature", "kind", "label", "level",
+        F.when(gauss, F.col("_n")).otherwise(F.col("_rows")).cast("long").alias("n"),
+        F.when(gauss, F.col("_mean")).alias("mean"),
+        F.when(gauss, F.col("_var")).alias("variance"),
+        F.when(F.col("kind") == "prior", F.col("_rows") / F.sum("_rows").over(per_kind))
+        .when(F.col("kind") == "category",
+              F.col("_rows") / F.sum("_rows").over(per_label)).alias("prob"))
 
 
 def align_class_tables(freq: DataFrame, positive: str = "yes",
@@ -141,13 +161,12 @@ class NaiveBayesModel:
                    group_col: str | None = None,
                    max_rows: int = MAX_MODEL_ROWS) -> "NaiveBayesModel":
         """Load a model table (fitted now or read back from storage)."""
-        size = table.count()
-        if size > max_rows:
+        rows = table.limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
             raise ValueError(
-                f"model table has {size} rows, more than {max_rows}; a "
-                "categorical feature with that many levels is not a category")
-        return cls.from_rows(table.collect(), positive, negative, numeric,
-                             categorical, group_col)
+                f"model table has more than {max_rows} rows; a categorical "
+                "feature with that many levels is not a category")
+        return cls.from_rows(rows, positive, negative, numeric, categorical, group_col)
 
     @classmethod
     def from_rows(cls, rows: Iterable, positive: str = "yes", negative: str = "no",

@@ -305,10 +305,13 @@ def naive_bayes_draft_job(spark: SparkSession, base_dir: str,
     ``(id, log_odds, prediction, label, correct)``.
     """
     years = plan_years(read_table(spark, base_dir, draft.COHORT_PLAN), "naive_bayes")
-    model, table, test = fitted_model(spark, base_dir, years.get("train", []),
-                                      years.get("test", []))
+    _, train, test, numeric, categorical = nb_rows(
+        spark, base_dir, years.get("train", []), years.get("test", []))
     out_dir = out_dir or run_folder(spark, "naive_bayes_draft_job")
-    write_parquet(table, os.path.join(out_dir, "model"))
+    table = write_parquet(nb.fit(train, draft.LABEL, numeric, categorical),
+                          os.path.join(out_dir, "model"))
+    model = nb.NaiveBayesModel.from_table(table, draft.POSITIVE, draft.NEGATIVE,
+                                          numeric, categorical)
     scored = (model.transform(test, ["id", F.col(draft.LABEL).alias("label")])
               .select("id", "log_odds", "prediction", "label",
                       F.coalesce(F.col("prediction") == F.col("label"),
