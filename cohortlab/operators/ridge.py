@@ -109,13 +109,16 @@ def gram_cells(df: DataFrame, d: int, interactions: bool = True,
 
 
 def collect_grams(cells: DataFrame, size: int, slots: int) -> np.ndarray:
-    """Symmetric matrices ``(slots, size, size)`` from summed cells."""
-    pdf = cells.toPandas()
+    """Symmetric matrices ``(slots, size, size)`` from summed cells.
+
+    The cells come over as Arrow batches (``toArrow``), column by column,
+    whatever the session's Arrow setting; a row-by-row collect of a few
+    million cells would cost more than the whole Gram pass.
+    """
+    table = cells.select("fold", "i", "j", "value").toArrow()
     out = np.zeros((slots, size, size))
-    f = pdf["fold"].to_numpy()
-    i = pdf["i"].to_numpy()
-    j = pdf["j"].to_numpy()
-    v = pdf["value"].to_numpy()
+    f, i, j = (table.column(c).to_numpy().astype(np.int64) for c in ("fold", "i", "j"))
+    v = table.column("value").to_numpy()
     out[f, i, j] = v
     out[f, j, i] = v
     return out
