@@ -77,10 +77,15 @@ def class_category_freq(df: DataFrame, label: str,
 
 
 def model_cells(df: DataFrame, label: str, numeric: Sequence[str],
-                categorical: Sequence[str]) -> DataFrame:
-    """``(kind, feature, label, level, x)``: per labelled row one prior cell,
-    one cell per numeric feature (value in ``x``, NaN as null) and one per
-    non-null categorical level. A narrow ``inline``."""
+                categorical: Sequence[str], keep: Sequence[str] = (),
+                count_unlabelled: bool = False) -> DataFrame:
+    """``(*keep, label, kind, feature, level, x)``: per labelled row one prior
+    cell, one cell per numeric feature (value in ``x``, NaN as null) and one
+    per non-null categorical level. A narrow ``inline``.
+
+    With ``count_unlabelled`` every row, labelled or not, also gives one cell
+    of kind ``rows`` (its label as stored), so the same aggregation counts the
+    rows of each ``keep`` group."""
     none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     cells = [F.struct(F.lit("prior").alias("kind"), none_s.alias("feature"),
                       none_s.alias("level"), none_d.alias("x"))]
@@ -89,9 +94,17 @@ def model_cells(df: DataFrame, label: str, numeric: Sequence[str],
     cells += [F.struct(F.lit("category").alias("kind"), F.lit(f).alias("feature"),
                        F.col(f).cast("string").alias("level"), none_d.alias("x"))
               for f in categorical]
-    return (df.filter(F.col(label).isNotNull())
-            .select(F.col(label).cast("string").alias("label"), F.inline(F.array(*cells)))
-            .filter((F.col("kind") != "category") | F.col("level").isNotNull()))
+    labelled = F.col("label").isNotNull()
+    if count_unlabelled:
+        cells.append(F.struct(F.lit("rows").alias("kind"), none_s.alias("feature"),
+                              none_s.alias("level"), none_d.alias("x")))
+        rows = df
+        labelled = labelled | (F.col("kind") == "rows")
+    else:
+        rows = df.filter(F.col(label).isNotNull())
+    return (rows.select(*keep, F.col(label).cast("string").alias("label"),
+                        F.inline(F.array(*cells)))
+            .filter(labelled & ((F.col("kind") != "category") | F.col("level").isNotNull())))
 
 
 def fit(df: DataFrame, label: str, numeric: Sequence[str],

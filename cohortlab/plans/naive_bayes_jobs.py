@@ -338,32 +338,29 @@ def naive_bayes_model_roundtrip(spark: SparkSession, base_dir: str,
 def naive_bayes_leave_one_year_out(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every draft year, accuracy of a model fitted on all other years.
 
-    One scan gathers per-year sufficient statistics (count, mean, sum of
-    squared deviations per class and feature; level counts); the model of
-    each held-out year merges the other years' statistics on the driver
-    (a table of years x features x classes). Every row is then scored by its
-    own year's model in one projection (literal maps keyed by year).
+    One aggregation over the current rows gathers the per-year sufficient
+    statistics (count, mean and population variance per class and feature,
+    level counts, class counts, and the rows of every year, labelled or not).
+    The model of each held-out year merges the other years' statistics on the
+    driver, a table of years x model cells whose size is checked. Every row is
+    then scored by its own year's model in one projection (literal maps keyed
+    by year), so the rows are read twice and shuffled once per read.
     """
     cur = _current(spark, base_dir)
     numeric, categorical = draft.nb_features(cur)
-    labelled = cur.filter(F.col(draft.LABEL).isNotNull())
-    gauss = (moments(labelled.withColumn("_label", F.col(draft.LABEL)),
-                     numeric, by=["draft_year", "_label"], name_col="feature")
-             .collect())
-    cells = F.array(*[F.struct(F.lit(c).alias("feature"),
-                               F.col(c).cast("string").alias("level"))
-                      for c in categorical])
-    levels = (labelled.select("draft_year", F.col(draft.LABEL).alias("_label"),
-                              F.inline(cells))
-              .filter(F.col("level").isNotNull())
-              .groupBy("draft_year", "_label", "feature", "level").count().collect())
-    priors = (labelled.groupBy("draft_year", F.col(draft.LABEL).alias("_label"))
-              .count().collect())
-    years = sorted({int(r["draft_year"]) for r in
-                    cur.select("draft_year").distinct().collect()})
-    rows = _held_out_model_rows(years, gauss, levels, priors)
-    model = nb.NaiveBayesModel.from_rows(rows, draft.POSITIVE, draft.NEGATIVE,
-                                         numeric, categorical, group_col="draft_year")
+    x = F.col("x")
+    stats = (nb.model_cells(cur, draft.LABEL, numeric, categorical,
+                            keep=["draft_year"], count_unlabelled=True)
+             .groupBy("draft_year", "kind", "feature", "label", "level")
+             .agg(F.count(F.lit(1)).alias("rows"), F.count(x).alias("n"),
+                  F.avg(x).alias("mean"), F.var_pop(x).alias("variance")))
+    limit = nb.MAX_MODEL_ROWS
+    collected = stats.limit(limit + 1).collect()
+    if len(collected) > limit:
+        raise ValueError(f"per-year statistics exceed {limit} rows")
+    model = nb.NaiveBayesModel.from_rows(_held_out_model_rows(collected), draft.POSITIVE,
+                                         draft.NEGATIVE, numeric, categorical,
+                                         group_col="draft_year")
     scored = model.transform(cur, ["id", "draft_year",
                                    F.col(draft.LABEL).alias("label")])
     hit = F.coalesce(F.col("prediction") == F.col("label"), F.lit(False))
@@ -374,22 +371,28 @@ def naive_bayes_leave_one_year_out(spark: SparkSession, base_dir: str) -> DataFr
                     (F.col("correct") / F.col("test_rows")).alias("accuracy")))
 
 
-def _held_out_model_rows(years, gauss, levels, priors) -> list[dict]:
-    """Model rows of each held-out year from per-year statistics: the other
-    years' counts, means and squared deviations merged exactly."""
-    rows: list[dict] = []
+def _held_out_model_rows(stats) -> list[dict]:
+    """Model rows of each held-out year from per-year statistics rows
+    ``(draft_year, kind, feature, label, level, rows, n, mean, variance)``:
+    the other years' counts, means and squared deviations merged exactly."""
+    years: set[int] = set()
     g_by: dict = {}
-    for r in gauss:
-        g_by.setdefault((r["feature"], r["_label"]), []).append(
-            (int(r["draft_year"]), r["n"], r["mean"], r["variance"]))
     lv_by: dict = {}
-    for r in levels:
-        lv_by.setdefault((r["feature"], r["_label"]), {}).setdefault(
-            r["level"], []).append((int(r["draft_year"]), r["count"]))
     pr_by: dict = {}
-    for r in priors:
-        pr_by.setdefault(r["_label"], []).append((int(r["draft_year"]), r["count"]))
-    for y in years:
+    for r in stats:
+        y = int(r["draft_year"])
+        years.add(y)
+        kind = r["kind"]
+        if kind == "gaussian":
+            g_by.setdefault((r["feature"], r["label"]), []).append(
+                (y, r["n"], r["mean"], r["variance"]))
+        elif kind == "category":
+            lv_by.setdefault((r["feature"], r["label"]), {}).setdefault(
+                r["level"], []).append((y, r["rows"]))
+        elif kind == "prior":
+            pr_by.setdefault(r["label"], []).append((y, r["rows"]))
+    rows: list[dict] = []
+    for y in sorted(years):
         total = sum(c for parts in pr_by.values() for yy, c in parts if yy != y)
         for lab, parts in pr_by.items():
             n = sum(c for yy, c in parts if yy != y)

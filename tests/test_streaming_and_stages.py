@@ -92,7 +92,7 @@ def test_leave_one_year_out_matches_refits(spark, odd_dir):
     got = {r["draft_year"]: r for r in J.naive_bayes_leave_one_year_out(spark, odd_dir).collect()}
     cur = draft.current_rows(spark, odd_dir, draft.NORMALIZED)
     numeric, categorical = draft.nb_features(cur)
-    for year in sorted(got)[:3]:
+    for year in sorted(got):
         table = nb.fit(cur.filter(F.col("draft_year") != year), draft.LABEL, numeric,
                        categorical)
         model = nb.NaiveBayesModel.from_table(table, "yes", "no", numeric, categorical)
