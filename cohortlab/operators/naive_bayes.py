@@ -347,3 +347,24 @@ def accuracy(scored: DataFrame, label: str = "label",
              F.coalesce(F.col("correct"), F.lit(0)).cast("long").alias("correct"),
              F.when(F.col("test_rows") > 0,
                     F.col("correct") / F.col("test_rows")).alias("accuracy"))
+
+
+def confusion_matrix(scored: DataFrame, positive: str = "yes", negative: str = "no",
+                     label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``(label, prediction, n)``: rows counted by true and predicted label.
+
+    The four cells of the two classes are always present (0 where empty).
+    Other true labels, null included, appear only where rows carry them.
+    The count is a partial aggregation; the four zero cells are a constant
+    union, so no join and no cross product of data rows is needed.
+    """
+    counts = scored.select(F.col(label).cast("string").alias("label"),
+                           F.col(prediction).cast("string").alias("prediction"),
+                           F.lit(1).alias("_one"))
+    spark = scored.sparkSession
+    cells = spark.createDataFrame(
+        [(t, p, 0) for t in (positive, negative) for p in (positive, negative)],
+        "label string, prediction string, _one int")
+    return (counts.unionByName(cells)
+            .groupBy("label", "prediction")
+            .agg(F.sum("_one").cast("long").alias("n")))

@@ -79,6 +79,18 @@ NAIVE_BAYES_DRAFT_JOB_SQL = _nb_sql(
     "SELECT s.id, s.log_odds, s.prediction, c.gp_greater_than_0 AS label,"
     " coalesce(s.prediction = c.gp_greater_than_0, false) AS correct"
     " FROM scored s JOIN cur c ON s.id = c.id", _PLAN_TRAIN, _PLAN_TEST)
+# Test players of the planned cohort by stored and predicted label; the four
+# yes/no cells always, cells of unlabelled players only where they occur.
+NAIVE_BAYES_CONFUSION_MATRIX_SQL = _nb_sql(
+    "SELECT c.label, c.prediction, count(s.id) AS n"
+    " FROM (SELECT * FROM (VALUES ('yes'), ('no')) l(label),"
+    " (VALUES ('yes'), ('no')) p(prediction)"
+    " UNION SELECT DISTINCT t.gp_greater_than_0, s.prediction FROM scored s"
+    " JOIN cur t ON s.id = t.id) c"
+    " LEFT JOIN (SELECT s.id, t.gp_greater_than_0 AS label, s.prediction FROM scored s"
+    " JOIN cur t ON s.id = t.id) s"
+    " ON c.label IS NOT DISTINCT FROM s.label AND c.prediction = s.prediction"
+    " GROUP BY c.label, c.prediction", _PLAN_TRAIN, _PLAN_TEST)
 # Scoring with a stored and reloaded model gives the study's rows.
 NAIVE_BAYES_MODEL_ROUNDTRIP_SQL = _nb_sql(
     "SELECT id, log_odds, prediction FROM scored", _PLAN_TRAIN, _PLAN_TEST)
@@ -321,6 +333,23 @@ def naive_bayes_draft_job(spark: SparkSession, base_dir: str,
     return stored
 
 
+def naive_bayes_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(label, prediction, n)``: test players of the planned cohort counted
+    by stored label and predicted label, to show which class the accuracy
+    hides its errors in.
+
+    The four cells of the yes/no matrix are always present (0 where empty);
+    test players without a stored label form their own cells with a null
+    label, so the counts add up to the test rows. One scoring projection and
+    one partially aggregated ``groupBy`` of at most six groups.
+    """
+    years = plan_years(read_table(spark, base_dir, draft.COHORT_PLAN), "naive_bayes")
+    model, _, test = fitted_model(spark, base_dir, years.get("train", []),
+                                  years.get("test", []))
+    scored = model.transform(test, [F.col(draft.LABEL).alias("label")])
+    return nb.confusion_matrix(scored, draft.POSITIVE, draft.NEGATIVE)
+
+
 def naive_bayes_model_roundtrip(spark: SparkSession, base_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Fit as the study does, write the model table, read it back and score

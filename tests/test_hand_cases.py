@@ -175,3 +175,13 @@ def test_fixed_network_example(spark):
         "h1", "h2", linear_column([F.col("h1"), F.col("h2")], [2.0, 5.0], 0.5).alias("y")).first()
     assert (r["h1"], r["h2"], r["y"]) == (3.0, 0.0, 6.5)
     assert not math.isnan(r["y"])
+
+
+def test_confusion_matrix_counts_every_row(spark):
+    scored = spark.createDataFrame(
+        [("yes", "yes"), ("yes", "no"), ("no", "no"), ("no", "no"), (None, "yes")],
+        "label string, prediction string")
+    got = {(r["label"], r["prediction"]): r["n"]
+           for r in nb.confusion_matrix(scored).collect()}
+    assert got == {("yes", "yes"): 1, ("yes", "no"): 1, ("no", "yes"): 0,
+                   ("no", "no"): 2, (None, "yes"): 1}
