@@ -22,20 +22,19 @@ def latest_rows(df: DataFrame, key: str = "id", order: str = "loaded_at",
     map side. A key with very many loads does not enlarge the shuffle.
 
     With ``versions_col``, that column counts the distinct ``order`` values
-    stored for the key (computed on the same window, without another shuffle).
+    stored for the key. The count comes from two partial aggregations (by key
+    and load time, then by key), so copies collapse on the map side and no
+    task ever holds all rows of a key; it is joined to the single current row
+    of each key.
     """
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    ranked = df.withColumn("_rank", F.row_number().over(w))
-    if versions_col:
-        # dense_rank counts distinct load times; the greatest rank over the key
-        # is the number of versions. It needs every row of the key, so this
-        # variant cannot use the partial top-1.
-        whole = Window.partitionBy(key)
-        ranked = (ranked
-                  .withColumn("_dense", F.dense_rank().over(w))
-                  .withColumn(versions_col, F.max("_dense").over(whole))
-                  .drop("_dense"))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+    latest = (df.withColumn("_rank", F.row_number().over(w))
+              .filter(F.col("_rank") == 1).drop("_rank"))
+    if not versions_col:
+        return latest
+    versions = (df.groupBy(key, order).agg(F.count(F.lit(1)).alias("_copies"))
+                .groupBy(key).agg(F.count(F.lit(1)).alias(versions_col)))
+    return latest.join(versions, key, "inner").select(*df.columns, versions_col)
 
 
 def upsert(target: DataFrame | None, updates: DataFrame, key: str = "id",
