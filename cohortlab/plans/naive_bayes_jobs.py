@@ -198,6 +198,23 @@ def nb_rows(spark: SparkSession, base_dir: str,
     return cur, train, test, numeric, categorical
 
 
+def study_cohorts(spark: SparkSession, base_dir: str, train_years: Sequence[int],
+                  test_years: Sequence[int], path: str):
+    """(train rows, test rows, numeric, categorical) read from one written
+    table of the study's current rows.
+
+    The current row of a player is decided over all of its loads, so the
+    year filter can only follow the dedupe shuffle. Writing the current rows
+    of the study's years once (to ``path`` in the shared folder) lets the fit
+    and the scoring read them without a second full-table shuffle, and their
+    year filters reach the Parquet scan.
+    """
+    cur, _, _, numeric, categorical = nb_rows(spark, base_dir, train_years, test_years)
+    study = write_parquet(cur.filter(draft.years_filter([*train_years, *test_years])), path)
+    return (study.filter(draft.years_filter(train_years)),
+            study.filter(draft.years_filter(test_years)), numeric, categorical)
+
+
 def _labelled_train(spark, base_dir):
     _, train, _, numeric, categorical = nb_rows(spark, base_dir)
     return train, numeric, categorical
@@ -317,9 +334,10 @@ def naive_bayes_draft_job(spark: SparkSession, base_dir: str,
     ``(id, log_odds, prediction, label, correct)``.
     """
     years = plan_years(read_table(spark, base_dir, draft.COHORT_PLAN), "naive_bayes")
-    _, train, test, numeric, categorical = nb_rows(
-        spark, base_dir, years.get("train", []), years.get("test", []))
     out_dir = out_dir or run_folder(spark, "naive_bayes_draft_job")
+    train, test, numeric, categorical = study_cohorts(
+        spark, base_dir, years.get("train", []), years.get("test", []),
+        os.path.join(out_dir, "study_rows"))
     table = write_parquet(nb.fit(train, draft.LABEL, numeric, categorical),
                           os.path.join(out_dir, "model"))
     model = nb.NaiveBayesModel.from_table(table, draft.POSITIVE, draft.NEGATIVE,
@@ -355,9 +373,10 @@ def naive_bayes_model_roundtrip(spark: SparkSession, base_dir: str,
     """Fit as the study does, write the model table, read it back and score
     the test rows with the reloaded model only."""
     years = plan_years(read_table(spark, base_dir, draft.COHORT_PLAN), "naive_bayes")
-    _, train, test, numeric, categorical = nb_rows(
-        spark, base_dir, years.get("train", []), years.get("test", []))
     out_dir = out_dir or run_folder(spark, "naive_bayes_model_roundtrip")
+    train, test, numeric, categorical = study_cohorts(
+        spark, base_dir, years.get("train", []), years.get("test", []),
+        os.path.join(out_dir, "study_rows"))
     stored = write_parquet(nb.fit(train, draft.LABEL, numeric, categorical),
                            os.path.join(out_dir, "model"))
     loaded = nb.NaiveBayesModel.from_table(stored, draft.POSITIVE, draft.NEGATIVE)
