@@ -122,12 +122,17 @@ class Prepared:
 def prepare(spark: SparkSession, base_dir: str,
             train_years: Sequence[int] = draft.REG_TRAIN_YEARS,
             test_years: Sequence[int] = draft.REG_TEST_YEARS,
-            interactions: bool = True, checkpoint: bool = True) -> Prepared:
+            interactions: bool = True, checkpoint: bool = True,
+            rows: DataFrame | None = None) -> Prepared:
     """Regression rows (materialised once in the shared checkpoint folder,
-    since every later step reads them) and their fitted preparation."""
-    rows = regression_rows(spark, base_dir, train_years, test_years)
-    if checkpoint:
-        rows = reliable_checkpoint(rows)
+    since every later step reads them) and their fitted preparation.
+
+    ``rows``: regression rows already stored as a table (read back from a
+    written folder); they are used as they are."""
+    if rows is None:
+        rows = regression_rows(spark, base_dir, train_years, test_years)
+        if checkpoint:
+            rows = reliable_checkpoint(rows)
     scaler = Scaler.fit(rows, [*draft.REG_NUMERIC, draft.TARGET], "variance", by="split")
     onehot = OneHot.fit(rows.filter(F.col("split") == "train"), draft.REG_CATEGORICAL)
     return Prepared(rows, scaler, DesignSpec(tuple(draft.REG_NUMERIC), onehot,
@@ -205,17 +210,19 @@ class RidgeStudy:
 
 
 def fit_study(spark: SparkSession, base_dir: str, use_plan: bool = False,
-              k: int = FOLDS, seed: int = SEED, rcond: float = RCOND) -> RidgeStudy:
+              k: int = FOLDS, seed: int = SEED, rcond: float = RCOND,
+              rows: DataFrame | None = None) -> RidgeStudy:
     """Prepare, fold, take the per-fold Gram matrices and cross-validate.
 
     Train folds and the test rows (as one extra slot) share a single Gram
-    pass over the regression rows.
+    pass over the regression rows. ``rows``: stored regression rows of the
+    study (see ``prepare``).
     """
     if use_plan:
         train_years, test_years = study_years(spark, base_dir)
     else:
         train_years, test_years = draft.REG_TRAIN_YEARS, draft.REG_TEST_YEARS
-    prep = prepare(spark, base_dir, train_years, test_years)
+    prep = prepare(spark, base_dir, train_years, test_years, rows=rows)
     grid = lambda_grid(spark, base_dir)
     folded, n_train, slots = folded_train(prep, k, seed)
     d = len(prep.spec.base_terms())
@@ -561,14 +568,19 @@ def ridge_cv_draft_job(spark: SparkSession, base_dir: str,
     strongest terms of each. Returns the error curve."""
     out_dir = out_dir or run_folder(spark, "ridge_cv_draft_job")
     train_years, test_years = study_years(spark, base_dir)
-    flagged = study_rows(spark, base_dir, train_years, test_years,
-                         columns=_all_columns(spark, base_dir))
+    # The study's current rows are written once: the quarantine and the fit
+    # both read them, so the full-table dedupe shuffle runs a single time.
+    flagged = write_parquet(study_rows(spark, base_dir, train_years, test_years,
+                                       columns=_all_columns(spark, base_dir)),
+                            os.path.join(out_dir, "study_rows"))
     held = write_parquet(
         flagged.filter(F.col("_missing") != "").withColumnRenamed("_missing", "missing")
         .drop("split"), os.path.join(out_dir, "quarantine"))
     write_parquet(held.agg(F.count(F.lit(1)).alias("quarantined")),
                   os.path.join(out_dir, "quarantine_count"))
-    st = fit_study(spark, base_dir, use_plan=True)
+    complete = flagged.filter(F.col("_missing") == "").select(
+        *dict.fromkeys([draft.KEY, draft.LOADED_AT, "draft_year", *draft.REG_USED, "split"]))
+    st = fit_study(spark, base_dir, use_plan=True, rows=complete)
     curve = _frame(spark, st.curve_rows(), ERROR_CURVE_SCHEMA)
     write_tsv(curve, os.path.join(out_dir, "error_curve"))
     write_tsv(_frame(spark, _best_rows(st), BEST_SCHEMA), os.path.join(out_dir, "best_lambda"))

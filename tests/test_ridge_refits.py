@@ -93,3 +93,16 @@ def test_error_curve_tsv_round_trip(spark, small_dir):
     assert written.keys() == direct.keys()
     for k, r in direct.items():
         assert written[k]["test_error"] == pytest.approx(r["test_error"], rel=1e-12)
+
+
+def test_study_job_curve_equals_the_curve_query(spark, odd_dir, scratch):
+    """The whole study reads its rows from the table it writes once; its error
+    curve is the one computed straight from the tables."""
+    job = sorted(tuple(r) for r in R.ridge_cv_draft_job(spark, odd_dir, out_dir=scratch)
+                 .collect())
+    direct = sorted(tuple(r) for r in R.ridge_error_curve(spark, odd_dir).collect())
+    assert len(job) == len(direct) == 8
+    for a, b in zip(job, direct):
+        assert a[:2] == b[:2]
+        assert a[2] == pytest.approx(b[2], rel=1e-9)
+        assert a[3] == pytest.approx(b[3], rel=1e-9)
