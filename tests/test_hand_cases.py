@@ -1,5 +1,6 @@
 """Hand-sized cases with values worked out from the formulas."""
 
+import datetime
 import math
 
 import numpy as np
@@ -14,6 +15,7 @@ from cohortlab.operators.metrics import batched_sse, evaluate_metric, squared_er
 from cohortlab.operators.splits import (drop_columns, fold_layout, holdout_cut,
                                         kfold_assign, row_position, range_bucket)
 from cohortlab.operators.stats import moments
+from cohortlab.operators.versions import latest_rows
 
 
 def test_mean_and_population_variance(spark):
@@ -185,3 +187,20 @@ def test_confusion_matrix_counts_every_row(spark):
            for r in nb.confusion_matrix(scored).collect()}
     assert got == {("yes", "yes"): 1, ("yes", "no"): 1, ("no", "yes"): 0,
                    ("no", "no"): 2, (None, "yes"): 1}
+
+
+def test_latest_rows_counts_versions_of_a_hot_key(spark):
+    t = [datetime.datetime(2010, 1, d) for d in range(1, 6)]
+    # Key 1 holds most rows: copies of five load times. Key 2 is stored
+    # once, key 3 twice at one load time (exact copies).
+    rows = ([(1, t[i % 5], f"v{i % 5}") for i in range(200)]
+            + [(2, t[0], "only"), (3, t[2], "same"), (3, t[2], "same")])
+    df = spark.createDataFrame(rows, "id long, loaded_at timestamp, value string")
+    got = {r["id"]: (r["value"], r["versions"])
+           for r in latest_rows(df, versions_col="versions").collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == k]
+        last = max(mine, key=lambda r: r[1])
+        want[k] = (last[2], len({r[1] for r in mine}))
+    assert got == want == {1: ("v4", 5), 2: ("only", 1), 3: ("same", 1)}
