@@ -351,19 +351,27 @@ def naive_bayes_draft_job(spark: SparkSession, base_dir: str,
     return stored
 
 
-def naive_bayes_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+def naive_bayes_confusion_matrix(spark: SparkSession, base_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
     """``(label, prediction, n)``: test players of the planned cohort counted
     by stored label and predicted label, to show which class the accuracy
     hides its errors in.
 
     The four cells of the yes/no matrix are always present (0 where empty);
     test players without a stored label form their own cells with a null
-    label, so the counts add up to the test rows. One scoring projection and
-    one partially aggregated ``groupBy`` of at most six groups.
+    label, so the counts add up to the test rows. The study's current rows
+    are written once and read by the fit and the scoring (one dedupe
+    shuffle); the count is a partially aggregated ``groupBy`` of at most six
+    groups.
     """
     years = plan_years(read_table(spark, base_dir, draft.COHORT_PLAN), "naive_bayes")
-    model, _, test = fitted_model(spark, base_dir, years.get("train", []),
-                                  years.get("test", []))
+    out_dir = out_dir or run_folder(spark, "naive_bayes_confusion_matrix")
+    train, test, numeric, categorical = study_cohorts(
+        spark, base_dir, years.get("train", []), years.get("test", []),
+        os.path.join(out_dir, "study_rows"))
+    model = nb.NaiveBayesModel.from_table(nb.fit(train, draft.LABEL, numeric, categorical),
+                                          draft.POSITIVE, draft.NEGATIVE, numeric,
+                                          categorical)
     scored = model.transform(test, [F.col(draft.LABEL).alias("label")])
     return nb.confusion_matrix(scored, draft.POSITIVE, draft.NEGATIVE)
 
