@@ -57,6 +57,8 @@ def run_stream(spark: SparkSession, arrivals_dir: str, work_dir: str,
     state and return the latest state of each digest."""
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Many small stores would otherwise reserve far more disk than they fill.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     schema = spark.read.parquet(arrivals_dir).schema
     updates = os.path.join(work_dir, "updates")
 
