@@ -16,6 +16,7 @@ character, so kept texts are bytes. Columns other than the two named are ignored
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.session import run_folder
 from cohortlab.sources.tables import read_table
 
 MIN_BYTES = 400
@@ -142,6 +144,17 @@ def find_runs(docs: DataFrame, min_bytes: int) -> DataFrame:
                                   "first int, last int, periodic boolean")
 
 
+def shared_runs(runs: DataFrame) -> DataFrame:
+    """The runs whose gram occurs more than once, stored: few of all runs."""
+    spark, folder = runs.sparkSession, run_folder(runs.sparkSession, "passages")
+    runs.write.parquet(os.path.join(folder, "runs"))
+    runs = spark.read.parquet(os.path.join(folder, "runs"))
+    often = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.bool_or("periodic").alias("p"))
+    (runs.join(often.where("n > 1 OR p").select("gram"), "gram")
+     .write.parquet(os.path.join(folder, "shared")))
+    return spark.read.parquet(os.path.join(folder, "shared"))
+
+
 def compared_runs(unsettled: DataFrame, min_bytes: int, parts: int) -> DataFrame:
     """(id, version, first, last): windows of the unsettled runs (id, version, gram,
     large, first, data) that occur more than once among them."""
@@ -191,7 +204,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = rows.withColumn("version", F.xxhash64("text"))
     # Both joins below need the texts by document: dealt out once, used twice.
     texts = rows.repartition("id", "version")
-    runs = find_runs(rows, min_bytes)
+    runs = shared_runs(find_runs(rows, min_bytes))
     counted = runs.groupBy("gram", "run").agg(
         F.count(F.lit(1)).alias("n"), F.bool_or("periodic").alias("periodic"),
         F.min(F.struct("id", "version", "first", "last")).alias("at"))
@@ -210,7 +223,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         "least = 1 AND (runs > 1 OR repeats_itself)"), "gram").select(
         "gram", (F.col("runs") > LARGE_GROUP).alias("large"), "at.*")
     same_text = (F.col("t.id").eqNullSafe(F.col("o.id"))) & (F.col("t.version") == F.col("o.version"))
-    unsettled = texts.dropDuplicates(["id", "version"]).alias("t").join(
+    unsettled = texts.alias("t").join(
         open_runs.alias("o"), same_text).select(
         "o.id", "o.version", "gram", "large", "first", cut("text", "first", "last").alias("data"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
