@@ -59,57 +59,65 @@ def windows(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def suffix_order(data: np.ndarray) -> np.ndarray:
-    """Positions of all suffixes in sorted order, by doubling the compared length."""
-    n = len(data)
-    padded = np.r_[data.astype(np.uint64) + np.uint64(1), np.zeros(7, np.uint64)]
-    key = np.zeros(n, np.uint64)
-    for i in range(7):
-        key = key * np.uint64(257) + padded[i:n + i]
-    length = 7
+    """Positions of all suffixes in sorted order, by doubling the compared length
+    of those that are still tied."""
+    n, dense = len(data), np.unique(data, return_inverse=True)[1].astype(np.int64) + 1
+    bits = int(dense.max()).bit_length()
+    length = 62 // bits
+    padded, key = np.r_[dense, np.zeros(length, np.int64)], np.zeros(n, np.int64)
+    for i in range(length):
+        key = key << bits | padded[i:n + i]
+    order = np.argsort(key)
+    key, slots, rank = key[order], np.arange(n), np.zeros(n + 1, np.int64)
     while True:
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.r_[True, key[order][1:] != key[order][:-1]])
-        if rank[order[-1]] == n:
+        # A group of tied suffixes is named by its first slot, counted from one.
+        first = np.r_[True, key[1:] != key[:-1]]
+        rank[order[slots]] = np.maximum.accumulate(np.where(first, slots, 0)) + 1
+        tied = ~(first & np.r_[first[1:], True])
+        slots = slots[tied]
+        if not len(slots):
             return order
-        after = np.zeros(n, np.uint64)
-        after[:max(0, n - length)] = rank[length:]
-        key = rank * np.uint64(n + 1) + after
+        suffix = order[slots]
+        key = rank[suffix] * (n + 1) + rank[np.minimum(suffix + length, n)]
+        place = np.argsort(key)
+        order[slots], key = suffix[place], key[place]
         length *= 2
 
 
 def repeated_starts(data: np.ndarray, min_bytes: int) -> np.ndarray:
     """Positions whose next ``min_bytes`` bytes also start somewhere else.
 
-    ``split`` marks the places in suffix order where the common prefix with the
-    suffix before is known to be shorter. A split at length n within the suffixes
-    that follow a symbol splits that symbol's own suffixes at length n + 1.
+    Two neighbours in suffix order that begin with one symbol came about by putting
+    it before two others, ``above`` and ``below``; their common prefix is one longer
+    than the shortest between those. So the neighbours that split at length n tell
+    which ones split at n + 1, until ``min_bytes``.
     """
-    order = np.r_[len(data), suffix_order(data)]
-    before = np.where(order > 0, data[order - 1].astype(np.int16), -1)
-    split = np.zeros(len(order) + 1, bool)
-    split[0] = True
-    symbols, first = [], 1
-    for symbol in np.unique(data):
-        at = np.flatnonzero(before == symbol)
-        symbols.append((first, at))
-        first += len(at)
-    frontier = np.array([first for first, _ in symbols])
-    split[frontier] = True
+    rows = np.r_[len(data), suffix_order(data)]
+    place = np.empty(len(rows), np.int64)
+    place[rows] = np.arange(len(rows))
+    split = np.ones(len(rows), bool)
+    same = np.flatnonzero(data[rows[2:]] == data[rows[1:-1]]) + 2
+    split[same] = False
+    above, below = place[rows[same - 1] + 1], place[rows[same] + 1]
+    extends = np.zeros(len(rows), np.int64)
+    close = below == above + 1
+    extends[below[close]] = same[close]
+    above, below, same = above[~close], below[~close], same[~close]
+    frontier = np.flatnonzero(split)
     for _ in range(1, min_bytes):
-        found = []
-        for first, at in symbols:
-            seen = np.searchsorted(at, frontier)
-            new = first + seen[(seen > 0) & (seen < len(at))]
-            new = new[~split[new]]
-            if len(new):
-                split[new] = True
-                found.append(np.unique(new))
-        if not found:
+        new = extends[frontier]
+        new = new[new > 0]
+        if len(same):
+            next_split = np.r_[frontier, len(rows)][np.searchsorted(frontier, above, side="right")]
+            hit = next_split <= below
+            new = np.r_[new, same[hit]]
+            above, below, same = above[~hit], below[~hit], same[~hit]
+        if not len(new):
             break
-        frontier = np.concatenate(found)
-    same = np.flatnonzero(~split[:-1])
-    return np.unique(np.r_[order[same], order[same - 1]])
+        split[new] = True
+        frontier = np.sort(new)
+    alike = np.flatnonzero(~split)
+    return np.unique(np.r_[rows[alike], rows[alike - 1]])
 
 
 def find_runs(docs: DataFrame, min_bytes: int) -> DataFrame:
