@@ -33,14 +33,24 @@ JAVA_PATTERN = "(?U)" + SPLIT_PATTERN
 MAX_PARTS = 4096
 
 
+def squeezed(data: bytes) -> bytes:
+    import zstandard
+    return zstandard.ZstdCompressor(3).compress(data)
+
+
+def expanded(data: bytes) -> bytes:
+    import zstandard
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers below 2^32, mostly small, in few bytes: compressed by digit."""
-    return zlib.compress(np.ascontiguousarray(
-        numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+    return squeezed(np.ascontiguousarray(
+        numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    digits = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    digits = np.frombuffer(expanded(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(digits.T).view("<u4").ravel()
 
 
@@ -81,7 +91,8 @@ def store_blocks(docs: DataFrame, path: str) -> DataFrame:
 
 
 def encoded_words(blocks: DataFrame, ranks_file: str) -> DataFrame:
-    """(block, places, lengths, ids): the token ids of each block's words, in parts.
+    """(block, places, lengths, ids): the token ids of each block's words, in parts;
+    places as distances from one to the next.
     Equal words of all blocks meet in one task, which encodes them once."""
     parts = min(MAX_PARTS, max(1, blocks.count()))
 
@@ -91,8 +102,8 @@ def encoded_words(blocks: DataFrame, ranks_file: str) -> DataFrame:
                 data = np.array([w.encode() for w in words], object)
                 part = np.fromiter((zlib.crc32(w) % parts for w in data), np.int64, len(data))
                 yield pd.DataFrame([
-                    (p, block, packed(at), packed(np.array([len(w) for w in data[at]])),
-                     zlib.compress(b"".join(data[at]), 1))
+                    (p, block, packed(np.diff(at, prepend=0)), packed(np.array([len(w) for w in data[at]])),
+                     squeezed(b"".join(data[at])))
                     for p in np.unique(part) for at in [np.flatnonzero(part == p)]],
                     columns=["part", "block", "places", "lengths", "words"])
 
@@ -102,7 +113,7 @@ def encoded_words(blocks: DataFrame, ranks_file: str) -> DataFrame:
             rows = []
             for r in batch.itertuples():
                 found = []
-                for word in in_pieces(zlib.decompress(r.words), unpacked(r.lengths)):
+                for word in in_pieces(expanded(r.words), unpacked(r.lengths)):
                     if word not in known:
                         known[word] = encoding.encode_ordinary(word.decode())
                     found.append(known[word])
@@ -124,16 +135,18 @@ def encode_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
     blocks = store_blocks(rows, os.path.join(run_folder(docs.sparkSession, "bpe"), "blocks"))
 
     def assemble(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        tokens: dict[int, bytes] = {}
-        for r in words.itertuples():
-            lengths = unpacked(r.lengths)
-            tokens.update(zip(unpacked(r.places).tolist(),
-                              in_pieces(unpacked(r.ids).tobytes(), lengths * 4)))
+        parts = [(np.cumsum(unpacked(r.places)), unpacked(r.lengths), unpacked(r.ids))
+                 for r in words.itertuples()]
+        place, length, ids = (np.concatenate(p) for p in zip(*parts)) if parts else [np.zeros(0, int)] * 3
+        # By word number: how many ids, and where they begin.
+        count, start = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+        count[place], start[place] = length, np.cumsum(length, dtype=np.int64) - length
         out = []
         for r in block.itertuples():
-            texts = in_pieces(unpacked(r.numbers), unpacked(r.lengths))
-            out += [(i, b"".join(map(tokens.__getitem__, text.tolist())))
-                    for i, text in zip(r.ids, texts)]
+            for doc, text in zip(r.ids, in_pieces(unpacked(r.numbers), unpacked(r.lengths))):
+                n = count[text]
+                shift = np.repeat(start[text] - np.cumsum(n) + n, n)
+                out.append((doc, ids[shift + np.arange(len(shift))].astype("<u4").tobytes()))
         return pd.DataFrame(out, columns=["id", "tokens"]).astype({"id": object})
 
     id_type = rows.schema["id"].dataType.simpleString()
