@@ -31,6 +31,8 @@ from cohortlab.sources.tables import read_table
 JAVA_PATTERN = "(?U)" + SPLIT_PATTERN
 #: Parts that the words of all blocks are dealt out to by hash, at most.
 MAX_PARTS = 4096
+#: Documents of a block that are stored, and put together again, at a time.
+ROW_DOCUMENTS = 1000
 
 
 def squeezed(data: bytes) -> bytes:
@@ -54,6 +56,11 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(digits.T).view("<u4").ravel()
 
 
+def one_list(values: pa.Array) -> pa.Array:
+    """A column with one row that holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def in_pieces(flat, lengths: np.ndarray) -> Iterator:
     """Cut a sequence into consecutive pieces of the given lengths."""
     ends = np.cumsum(lengths, dtype=np.int64)
@@ -61,8 +68,9 @@ def in_pieces(flat, lengths: np.ndarray) -> Iterator:
 
 
 def store_blocks(docs: DataFrame, path: str) -> DataFrame:
-    """Write (id, text) as blocks: ids, words per document, the distinct words from
-    frequent to rare, and the number of each word by position."""
+    """Write (id, text) as blocks. A block's first row has its distinct words, from
+    frequent to rare; the others have documents: ids, words per document, and the
+    number of each word by position."""
     id_type = docs.schema["id"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,12 +83,18 @@ def store_blocks(docs: DataFrame, path: str) -> DataFrame:
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
             words = coded.dictionary.take(pa.array(order))
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array([first + number], pa.int64()),
-                "ids": pa.array([batch.column("id").to_pylist()], pa.list_(batch.schema.field("id").type)),
-                "lengths": [packed(lists.value_lengths().to_numpy(zero_copy_only=False))],
-                "numbers": [packed(place[numbers])],
-                "words": pa.ListArray.from_arrays([0, len(words)], words)})
+            ids, sizes = batch.column("id"), lists.value_lengths().to_numpy(zero_copy_only=False)
+            ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+            rows = [{"block": first + number, "words": words}]
+            for at in range(0, len(ids), ROW_DOCUMENTS):
+                to = min(at + ROW_DOCUMENTS, len(ids))
+                rows.append({"block": first + number, "ids": ids[at:to], "lengths": packed(sizes[at:to]),
+                             "numbers": packed(place[numbers[ends[at]:ends[to]]])})
+            for row in rows:
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row["block"]], pa.int64()), one_list(row.get("ids", ids[:0])),
+                    pa.array([row.get("lengths")], pa.binary()), pa.array([row.get("numbers")], pa.binary()),
+                    one_list(row.get("words", words[:0]))], ["block", "ids", "lengths", "numbers", "words"])
 
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(JAVA_PATTERN), 0)
     (docs.select("id", words.alias("words"))
@@ -94,6 +108,7 @@ def encoded_words(blocks: DataFrame, ranks_file: str) -> DataFrame:
     """(block, places, lengths, ids): the token ids of each block's words, in parts;
     places as distances from one to the next.
     Equal words of all blocks meet in one task, which encodes them once."""
+    blocks = blocks.where("numbers IS NULL")
     parts = min(MAX_PARTS, max(1, blocks.count()))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,25 +149,33 @@ def encode_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     blocks = store_blocks(rows, os.path.join(run_folder(docs.sparkSession, "bpe"), "blocks"))
 
-    def assemble(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        parts = [(np.cumsum(unpacked(r.places)), unpacked(r.lengths), unpacked(r.ids))
-                 for r in words.itertuples()]
-        place, length, ids = (np.concatenate(p) for p in zip(*parts)) if parts else [np.zeros(0, int)] * 3
-        # By word number: how many ids, and where they begin.
-        count, start = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
-        count[place], start[place] = length, np.cumsum(length, dtype=np.int64) - length
-        out = []
-        for r in block.itertuples():
-            for doc, text in zip(r.ids, in_pieces(unpacked(r.numbers), unpacked(r.lengths))):
+    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows arrive by block, its encoded words before its documents."""
+        block, parts, ids = None, [], None
+        for r in (r for batch in batches for r in batch.itertuples()):
+            if r.block != block:
+                block, parts, ids = r.block, [], None
+            if r.doc_ids is None:
+                parts.append((np.cumsum(unpacked(r.places)), unpacked(r.lengths), unpacked(r.ids)))
+                continue
+            if ids is None:
+                place, length, ids = (np.concatenate(p) for p in zip(*parts or [[np.zeros(0, int)] * 3]))
+                # By word number: how many ids, and where they begin.
+                count, start = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+                count[place], start[place] = length, np.cumsum(length, dtype=np.int64) - length
+            out = []
+            for doc, text in zip(r.doc_ids, in_pieces(unpacked(r.numbers), unpacked(r.lengths))):
                 n = count[text]
                 shift = np.repeat(start[text] - np.cumsum(n) + n, n)
                 out.append((doc, ids[shift + np.arange(len(shift))].astype("<u4").tobytes()))
-        return pd.DataFrame(out, columns=["id", "tokens"]).astype({"id": object})
+            yield pd.DataFrame(out, columns=["id", "tokens"]).astype({"id": object})
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return (blocks.drop("words").groupBy("block")
-            .cogroup(encoded_words(blocks, ranks_file).groupBy("block"))
-            .applyInPandas(assemble, f"id {id_type}, tokens binary").withColumnRenamed("id", id_col))
+    documents = blocks.where("numbers IS NOT NULL").select(
+        "block", F.col("ids").alias("doc_ids"), "numbers", "lengths")
+    both = documents.unionByName(encoded_words(blocks, ranks_file), allowMissingColumns=True)
+    return (both.repartition("block").sortWithinPartitions("block", F.col("doc_ids").isNotNull())
+            .mapInPandas(assemble, f"id {id_type}, tokens binary").withColumnRenamed("id", id_col))
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str, tokens_col: str = "tokens",
