@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from cohortlab.operators.features import pair_terms
 
 MAX_TERMS = 4_000
-ROWS_PER_TASK = 500_000
 _CELLS_PER_BATCH = 1 << 18
 
 
@@ -49,8 +48,7 @@ def _list_matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def gram_cells(df: DataFrame, d: int, interactions: bool = True,
                base_col: str = "_base", t_col: str = "t",
-               fold_col: str | None = "fold", rows: int | None = None,
-               rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+               fold_col: str | None = "fold") -> DataFrame:
     """Summed ``Z'Z`` cells ``(fold, i, j, value)``, i <= j.
 
     ``base_col`` holds the d base terms of each row; the constant and the pair
@@ -59,10 +57,7 @@ def gram_cells(df: DataFrame, d: int, interactions: bool = True,
     Without ``fold_col`` every row counts in fold 0.
 
     Each task emits one partial matrix per fold, so the shuffle carries
-    (tasks x folds x cells) values whatever the row count. With ``rows`` known,
-    the input is coalesced to ``max(2, rows / rows_per_task)`` tasks: enough
-    rows per task that the partial matrices stay a small share of the work,
-    and never the whole input in one task.
+    (tasks x folds x cells) values whatever the row count.
     """
     p = 1 + d + (d * (d - 1) // 2 if interactions else 0)
     if p + 1 > MAX_TERMS:
@@ -98,12 +93,7 @@ def gram_cells(df: DataFrame, d: int, interactions: bool = True,
                     names=["fold", "i", "j", "value"])
 
     cols = [base_col, t_col] + ([fold_col] if fold_col else [])
-    src = df.select(*cols)
-    if rows is not None:
-        tasks = max(2, -(-rows // rows_per_task))
-        if tasks < src.rdd.getNumPartitions():
-            src = src.coalesce(tasks)
-    return (src
+    return (df.select(*cols)
             .mapInArrow(partial_grams, "fold int, i int, j int, value double")
             .groupBy("fold", "i", "j").agg(F.sum("value").alias("value")))
 

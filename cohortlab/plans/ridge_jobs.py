@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.columns import dot, first_present, is_missing, shuffle_key
+from cohortlab.functions.columns import nan_to_null, dot, first_present, is_missing, shuffle_key
 from cohortlab.operators import ridge
 from cohortlab.operators.features import (DesignSpec, OneHot, Scaler,
                                           distinct_levels, pair_terms)
@@ -230,9 +230,8 @@ def fit_study(spark: SparkSession, base_dir: str, use_plan: bool = False,
     train_base = prep.base(folded.select(*prep.rows.columns, "fold"), ["fold"])
     test_base = prep.base(prep.rows.filter(F.col("split") == "test"),
                           [F.lit(slots).alias("fold")])
-    n_rows = prep.scaler.count("train") + prep.scaler.count("test")
     cells = ridge.gram_cells(train_base.unionByName(test_base), d,
-                             prep.spec.interactions, rows=n_rows)
+                             prep.spec.interactions)
     grams = ridge.collect_grams(cells, size, slots + 1)
     cv = ridge.cross_validate(grams[:slots], [lam for _, lam in grid], rcond)
     return RidgeStudy(prep, grid, cv, grams[slots])
@@ -606,11 +605,13 @@ def ridge_score_pool(spark: SparkSession, base_dir: str,
     """Predicted seven-year games of every prospect with the chosen ridge
     model. Prospects are scaled with the training statistics and the scaled
     prediction is mapped back with the training target's mean and variance.
-    A prospect lacking a feature value gets a null prediction."""
+    A missing number counts as the training mean."""
     st = fit_study(spark, base_dir, use_plan=True)
     train_stats = st.prep.scaler.stats["train"]
     scaler = Scaler(st.prep.scaler.columns, "variance", None, {None: train_stats})
     pool = read_table(spark, base_dir, draft.POOL).withColumn("split", F.lit("pool"))
+    pool = pool.withColumns({c: F.coalesce(nan_to_null(c), F.lit(train_stats[c][0]))
+                             for c in draft.REG_NUMERIC})
     spec = st.prep.spec
     design = spec.design(pool, scaler, ["prospect_id"])
     w = list(st.chosen_weights("validation"))
