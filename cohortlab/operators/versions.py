@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_rows(df: DataFrame, key: str = "id", order: str = "loaded_at",
+def latest_rows(df: DataFrame, key: str | list[str] = "id", order: str = "loaded_at",
                 versions_col: str | None = None) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order``.
+    """One row per ``key`` (a column or several): the row with the greatest ``order``.
 
     Plan: one hash shuffle on the key, a sort within each partition and a
     ``row_number() = 1`` filter, which Spark turns into a partial top-1 before
@@ -37,7 +37,7 @@ def latest_rows(df: DataFrame, key: str = "id", order: str = "loaded_at",
     return latest.join(versions, key, "inner").select(*df.columns, versions_col)
 
 
-def upsert(target: DataFrame | None, updates: DataFrame, key: str = "id",
+def upsert(target: DataFrame | None, updates: DataFrame, key: str | list[str] = "id",
            order: str = "loaded_at") -> DataFrame:
     """Merge ``updates`` into ``target`` by key: a later load replaces the
     stored row of its key, an older or equal one changes nothing."""

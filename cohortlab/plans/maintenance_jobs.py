@@ -11,49 +11,35 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import naive_bayes as nb
 from cohortlab.operators import quality
-from cohortlab.operators.versions import latest_rows, upsert, version_audit as audit
+from cohortlab.operators.versions import version_audit as audit
 from cohortlab.plans import draft, sql_text
 from cohortlab.session import fingerprint, run_folder
-from cohortlab.sources.files import input_fingerprint, run_stage, write_parquet
+from cohortlab.sources.files import input_fingerprint, run_stage, source_key, write_parquet
 from cohortlab.sources.tables import read_table, table_path
+from cohortlab.streaming.upsert import merge_loads, stream_latest_versions
 
 MERGED_COLUMNS = ["id", "player_name", "draft_year", "sum_7yr_gp", "sum_7yr_toi",
                   "gp_greater_than_0", "loaded_at", "versions"]
 
 
-def merged_current(spark: SparkSession, base_dir: str,
-                   table: str = draft.PREPROCESSED) -> DataFrame:
-    """All loads of ``table`` merged into one current row per id (every
-    source column) with ``versions``, the number of distinct load times."""
-    return latest_rows(read_table(spark, base_dir, table), draft.KEY,
-                       draft.LOADED_AT, versions_col="versions")
-
-
 def current_player_versions(spark: SparkSession, base_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Merge the loads of draft_preprocessed into the current table (all
     source columns, written) and return the summary columns.
 
-    A current table already written in ``out_dir`` is the upsert target:
-    later loads replace its rows, older ones change nothing. Re-running on
-    the same loads gives the same table.
+    A current table already kept in ``out_dir`` is the upsert target: later
+    loads replace its rows, older ones change nothing, and players without a
+    new load stay. The load times seen are kept beside it, so ``versions``
+    counts each once however often a load is merged.
     """
     out_dir = out_dir or run_folder(spark, "current_player_versions")
-    path = os.path.join(out_dir, "current")
-    merged = merged_current(spark, base_dir)
-    stored = write_parquet(merged, path)
-    return stored.select(*MERGED_COLUMNS)
-
-
-def upsert_loads(spark: SparkSession, target_path: str | None,
-                 loads: DataFrame, out_path: str) -> DataFrame:
-    """Merge new ``loads`` into the table at ``target_path`` (if any) and write
-    the result to ``out_path`` (a new folder: a table is never rewritten
-    while it is read)."""
-    target = spark.read.parquet(target_path) if target_path else None
-    if target is not None and "versions" in target.columns:
-        target = target.drop("versions")
-    return write_parquet(upsert(target, loads, draft.KEY, draft.LOADED_AT), out_path)
+    loads = read_table(spark, base_dir, draft.PREPROCESSED)
+    times = merge_loads(loads.select(draft.KEY, draft.LOADED_AT),
+                        os.path.join(out_dir, "load_times"),
+                        [draft.KEY, draft.LOADED_AT], draft.LOADED_AT)
+    current = merge_loads(loads, os.path.join(out_dir, "current"), draft.KEY, draft.LOADED_AT)
+    versions = times.groupBy(draft.KEY).agg(F.count(F.lit(1)).alias("versions"))
+    return current.join(versions, draft.KEY).select(*MERGED_COLUMNS)
 
 
 def version_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,22 +110,24 @@ def score_prospect_pool(spark: SparkSession, base_dir: str,
 
 def nightly_draft_refresh(spark: SparkSession, base_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """The nightly run: merge the loads into the current table, write the
+    """The nightly run: merge new loads into the current table, write the
     validation failures, refit Naive Bayes on the merged rows, write the
     model and the rescored prospect pool.
 
-    Each step is a stage of a run folder keyed by the input files (name,
-    size, modification time): a run stopped half way and started again
-    skips the stages it finished, and a second run on the same input
-    returns the stored result.
+    The current table lives on from run to run, and each run reads only the
+    loads that arrived since. The other steps are stages of a folder keyed by
+    the input files: a run stopped half way and started again skips the
+    stages it finished, and a second run on the same input returns the stored
+    result.
     """
-    if out_dir is None:
-        key = fingerprint(base_dir, input_fingerprint(
-            spark, [table_path(base_dir, t) for t in (draft.PREPROCESSED, draft.POOL,
-                                                      draft.NORMALIZED)]))
-        out_dir = run_folder(spark, "nightly_draft_refresh", key)
-    merged = run_stage(spark, os.path.join(out_dir, "current"),
-                       lambda: merged_current(spark, base_dir))
+    source = table_path(base_dir, draft.PREPROCESSED)
+    root = out_dir or run_folder(spark, "nightly_draft_refresh",
+                                 fingerprint(source_key(spark, source)))
+    merged = stream_latest_versions(spark, source, os.path.join(root, "current"),
+                                    draft.KEY, draft.LOADED_AT)
+    inputs = [table_path(base_dir, t) for t in (draft.PREPROCESSED, draft.POOL,
+                                                draft.NORMALIZED)]
+    out_dir = os.path.join(root, "runs", fingerprint(input_fingerprint(spark, inputs)))
     run_stage(spark, os.path.join(out_dir, "validation_failures"),
               lambda: validation_failures(spark, base_dir))
     model_table = run_stage(

@@ -461,6 +461,21 @@ def ridge_cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return _frame(spark, rows, "lam_idx int, lam double, fold int, n_rows bigint, sse double")
 
 
+def ridge_fold_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of every penalty on every fold beside the fold's least error, which
+    shows whether one fold or all of them favour the chosen penalty."""
+    st = fit_study(spark, base_dir)
+    chosen = st.choice("validation")
+    rows = []
+    for li, (idx, lam) in enumerate(st.grid):
+        for k in range(st.cv.slots):
+            n, sse, least = int(st.cv.n_rows[k]), float(st.cv.sse[li, k]), st.cv.sse[:, k].min()
+            rows.append((idx, lam, k, n, sse, sse / n if n else None,
+                         float(sse / least) if n and least > 0 else None, li == chosen))
+    return _frame(spark, rows, "lam_idx int, lam double, fold int, n_rows bigint, sse double, "
+                               "mean_error double, ratio double, chosen boolean")
+
+
 def cv_mean_error(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation error of each penalty: fold errors over the ten slots."""
     st = fit_study(spark, base_dir)
@@ -606,7 +621,7 @@ def ridge_score_pool(spark: SparkSession, base_dir: str,
     model. Prospects are scaled with the training statistics and the scaled
     prediction is mapped back with the training target's mean and variance.
     A missing number counts as the training mean."""
-    st = fit_study(spark, base_dir, use_plan=True)
+    st = fit_study(spark, base_dir)
     train_stats = st.prep.scaler.stats["train"]
     scaler = Scaler(st.prep.scaler.columns, "variance", None, {None: train_stats})
     pool = read_table(spark, base_dir, draft.POOL).withColumn("split", F.lit("pool"))

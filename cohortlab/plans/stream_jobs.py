@@ -2,8 +2,8 @@
 
 Each reads the table's Parquet files as a stream (every file is a load) and
 runs until the files present now are processed. Their state lives in a run
-folder keyed by the input files, so calling a job again on the same input
-resumes from its checkpoint instead of starting over.
+folder keyed by the source, so calling a job again after more loads arrived
+resumes from its checkpoint and reads only those.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.plans import draft, sql_text
 from cohortlab.session import fingerprint, run_folder
-from cohortlab.sources.files import input_fingerprint
+from cohortlab.sources.files import source_key
 from cohortlab.sources.tables import read_table, table_path
 from cohortlab.streaming.naive_bayes_stream import stream_class_statistics
 from cohortlab.streaming.upsert import stream_latest_versions
@@ -24,7 +24,7 @@ UPSERT_COLUMNS = ["id", "draft_year", "sum_7yr_gp", "gp_greater_than_0", "loaded
 def _run_root(spark: SparkSession, job: str, source: str, out_dir: str | None) -> str:
     if out_dir:
         return out_dir
-    return run_folder(spark, job, fingerprint(source, input_fingerprint(spark, [source])))
+    return run_folder(spark, job, fingerprint(source_key(spark, source)))
 
 
 def stream_upsert_draft_rows(spark: SparkSession, base_dir: str,

@@ -2,7 +2,6 @@
 
 * Parquet tables for models and scored rows (full double precision).
 * Tab-separated text with a header for result tables meant for people.
-* CSV with a header for inputs exported from other tools.
 * Stages: a table written once per run folder, with a completion marker, so
   a job stopped half way resumes from the stages it finished.
 """
@@ -43,16 +42,6 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .schema(schema).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             sep: str = ",") -> DataFrame:
-    """A CSV export with a header line. Pass ``schema`` on large inputs:
-    inferring types costs an extra pass over the file."""
-    reader = spark.read.option("header", True).option("sep", sep)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
-
-
 def _marker(path: str) -> str:
     return path.rstrip("/") + ".done"
 
@@ -81,19 +70,27 @@ def run_stage(spark: SparkSession, path: str,
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> list[tuple]:
-    """(file, length, modification time) of every file under ``paths``.
+    """(files, digest of names, lengths and modification times) of each path.
 
     Uses the ``binaryFile`` source with the content column pruned, so only
-    file metadata is listed. A changed or added input file changes the list.
+    file metadata is listed; the driver receives one row per path. A changed
+    or added input file changes the result.
+    """
+    digest = F.xxhash64("path", "length", F.col("modificationTime").cast("string"))
+    return [tuple(spark.read.format("binaryFile").load(p)
+                  .agg(F.count(F.lit(1)), F.sum(digest.cast("decimal(38,0)")).cast("string"))
+                  .first()) for p in paths]
+
+
+def source_key(spark: SparkSession, path: str) -> tuple:
+    """What names a table as a source of loads over time.
+
+    A folder grows by further files and keeps its name, so state built from it
+    stays valid. A table stored as one file can only be replaced whole, so a
+    changed file counts as another source.
     """
-    out: list[tuple] = []
-    for p in paths:
-        files = (spark.read.format("binaryFile").load(p)
-                 .select("path", "length",
-                         F.col("modificationTime").cast("string").alias("mtime"))
-                 .orderBy("path").collect())
-        out += [(os.path.basename(r["path"]), r["length"], r["mtime"]) for r in files]
-    return out
+    _, name = stream_location(spark, path)
+    return (path,) if name is None else (path, *input_fingerprint(spark, [path]))
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:

@@ -26,12 +26,15 @@ from cohortlab.operators.versions import latest_rows, upsert
 from cohortlab.sources.files import stream_location
 
 
-def _commits(spark: SparkSession, root: str) -> list[int]:
+def last_commit(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The last committed batch (earlier than ``before``), None without one."""
     try:
-        rows = spark.read.parquet(os.path.join(root, "_commits")).collect()
+        log = spark.read.parquet(os.path.join(root, "_commits"))
     except AnalysisException:
-        return []
-    return sorted({int(r["batch_id"]) for r in rows})
+        return None
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    return log.agg(F.max("batch_id")).first()[0]
 
 
 def snapshot_path(root: str, batch_id: int) -> str:
@@ -40,17 +43,17 @@ def snapshot_path(root: str, batch_id: int) -> str:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The table as of the last committed batch (None before the first)."""
-    done = _commits(spark, root)
-    return spark.read.parquet(snapshot_path(root, done[-1])) if done else None
+    last = last_commit(spark, root)
+    return None if last is None else spark.read.parquet(snapshot_path(root, last))
 
 
-def merge_batch(root: str, key: str, order: str):
+def merge_batch(root: str, key: str | list[str], order: str):
     """The ``foreachBatch`` function that merges one batch into the table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [b for b in _commits(spark, root) if b < batch_id]
-        target = spark.read.parquet(snapshot_path(root, earlier[-1])) if earlier else None
+        earlier = last_commit(spark, root, batch_id)
+        target = None if earlier is None else spark.read.parquet(snapshot_path(root, earlier))
         updates = latest_rows(batch, key, order)
         merged = upsert(target, updates, key, order)
         merged.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
@@ -60,6 +63,15 @@ def merge_batch(root: str, key: str, order: str):
     return merge
 
 
+def merge_loads(loads: DataFrame, root: str, key: str | list[str], order: str) -> DataFrame:
+    """Merge ``loads`` into the table under ``root`` as one more batch and
+    return the table."""
+    spark = loads.sparkSession
+    last = last_commit(spark, root)
+    merge_batch(root, key, order)(loads, 0 if last is None else last + 1)
+    return latest_snapshot(spark, root)
+
+
 def stream_latest_versions(spark: SparkSession, source: str, root: str,
                            key: str = "id", order: str = "loaded_at",
                            max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,7 +96,3 @@ def stream_latest_versions(spark: SparkSession, source: str, root: str,
     if table is None:
         return spark.createDataFrame([], schema)
     return table
-
-
-def stored_columns(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

@@ -106,3 +106,18 @@ def test_study_job_curve_equals_the_curve_query(spark, odd_dir, scratch):
         assert a[:2] == b[:2]
         assert a[2] == pytest.approx(b[2], rel=1e-9)
         assert a[3] == pytest.approx(b[3], rel=1e-9)
+
+
+def test_fold_errors_agree_with_the_curve(spark, small_dir):
+    rows = R.ridge_fold_errors(spark, small_dir).collect()
+    curve = {r["lam_idx"]: r for r in R.cv_mean_error(spark, small_dir).collect()}
+    best = min(curve.values(), key=lambda r: r["validation_error"])["lam_idx"]
+    for idx, r in curve.items():
+        mine = [f for f in rows if f["lam_idx"] == idx]
+        # No penalty at all leaves the system nearly singular.
+        assert sum(f["sse"] for f in mine) == pytest.approx(
+            10 * r["validation_error"], rel=1e-3 if r["lam"] == 0 else 1e-7)
+        assert {f["chosen"] for f in mine} == {idx == best}
+    for k in range(10):
+        ratios = [f["ratio"] for f in rows if f["fold"] == k and f["n_rows"]]
+        assert not ratios or min(ratios) == 1.0
