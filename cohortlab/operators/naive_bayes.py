@@ -111,27 +111,23 @@ def fit(df: DataFrame, label: str, numeric: Sequence[str],
         categorical: Sequence[str]) -> DataFrame:
     """The model table of a Naive Bayes fit on the labelled rows of ``df``.
 
-    One scan and one aggregation: every row becomes its model cells, and one
-    ``groupBy(kind, feature, label, level)`` with partial aggregation gives
-    the counts, means and population variances; the priors and frequencies
-    divide by totals over that small result.
+    Three partial aggregations, each over the columns it needs: the priors, one
+    wide row per class with the moments of every numeric feature, and the level
+    counts. Pass a stored table, since each of them scans ``df``.
     """
-    x = F.col("x")
-    sums = (model_cells(df, label, numeric, categorical)
-            .groupBy("kind", "feature", "label", "level")
-            .agg(F.count(F.lit(1)).alias("_rows"), F.count(x).alias("_n"),
-                 F.avg(x).alias("_mean"), F.var_pop(x).alias("_var")))
-    per_label = Window.partitionBy("kind", "feature", "label")
-    per_kind = Window.partitionBy("kind")
-    gauss = F.col("kind") == "gaussian"
-    return sums.select(
-        "feature", "kind", "label", "level",
-        F.when(gauss, F.col("_n")).otherwise(F.col("_rows")).cast("long").alias("n"),
-        F.when(gauss, F.col("_mean")).alias("mean"),
-        F.when(gauss, F.col("_var")).alias("variance"),
-        F.when(F.col("kind") == "prior", F.col("_rows") / F.sum("_rows").over(per_kind))
-        .when(F.col("kind") == "category",
-              F.col("_rows") / F.sum("_rows").over(per_label)).alias("prob"))
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    table = class_priors(df, label).select(
+        text.alias("feature"), F.lit("prior").alias("kind"), "label", text.alias("level"), "n",
+        number.alias("mean"), number.alias("variance"), F.col("prior").alias("prob"))
+    if numeric:
+        table = table.unionByName(class_gaussian_stats(df, label, numeric).select(
+            "feature", F.lit("gaussian").alias("kind"), "label", text.alias("level"), "n", "mean",
+            "variance", number.alias("prob")))
+    if categorical:
+        table = table.unionByName(class_category_freq(df, label, categorical).select(
+            "feature", F.lit("category").alias("kind"), "label", "level", "n",
+            number.alias("mean"), number.alias("variance"), "prob"))
+    return table
 
 
 def align_class_tables(freq: DataFrame, positive: str = "yes",

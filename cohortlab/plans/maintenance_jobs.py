@@ -99,12 +99,13 @@ def score_prospect_pool(spark: SparkSession, base_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Score every prospect with a Naive Bayes model fitted on all labelled
     current players of draft_preprocessed; write the scored pool."""
-    cur = draft.current_rows(spark, base_dir, draft.PREPROCESSED,
-                             [draft.LABEL, *draft.POOL_NB_NUMERIC,
-                              *draft.POOL_NB_CATEGORICAL])
+    out_dir = out_dir or run_folder(spark, "score_prospect_pool")
+    cur = write_parquet(
+        draft.current_rows(spark, base_dir, draft.PREPROCESSED,
+                           [draft.LABEL, *draft.POOL_NB_NUMERIC, *draft.POOL_NB_CATEGORICAL]),
+        os.path.join(out_dir, "current"))
     model, _ = pool_model_from(cur)
     pool = read_table(spark, base_dir, draft.POOL)
-    out_dir = out_dir or run_folder(spark, "score_prospect_pool")
     return write_parquet(score_pool(model, pool), os.path.join(out_dir, "scored_pool"))
 
 

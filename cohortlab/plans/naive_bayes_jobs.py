@@ -187,19 +187,16 @@ def class_filter_yes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- the Naive Bayes study ------------------------------------------------------
 
-def nb_rows(spark: SparkSession, base_dir: str,
-            train_years: Sequence[int] = draft.NB_TRAIN_YEARS,
-            test_years: Sequence[int] = draft.NB_TEST_YEARS):
-    """(current rows, train rows, test rows, numeric, categorical)."""
-    cur = _current(spark, base_dir)
-    numeric, categorical = draft.nb_features(cur)
-    train = cur.filter(draft.years_filter(train_years))
-    test = cur.filter(draft.years_filter(test_years))
-    return cur, train, test, numeric, categorical
+def _study_current(spark: SparkSession, base_dir: str):
+    """(current rows with label and features, numeric, categorical)."""
+    numeric, categorical = draft.nb_features(read_table(spark, base_dir, draft.NORMALIZED))
+    return (_current(spark, base_dir, ["draft_year", draft.LABEL, *numeric, *categorical]),
+            numeric, categorical)
 
 
-def study_cohorts(spark: SparkSession, base_dir: str, train_years: Sequence[int],
-                  test_years: Sequence[int], path: str):
+def study_cohorts(spark: SparkSession, base_dir: str,
+                  train_years: Sequence[int] = draft.NB_TRAIN_YEARS,
+                  test_years: Sequence[int] = draft.NB_TEST_YEARS, path: str | None = None):
     """(train rows, test rows, numeric, categorical) read from one written
     table of the study's current rows.
 
@@ -209,15 +206,16 @@ def study_cohorts(spark: SparkSession, base_dir: str, train_years: Sequence[int]
     and the scoring read them without a second full-table shuffle, and their
     year filters reach the Parquet scan.
     """
-    cur, _, _, numeric, categorical = nb_rows(spark, base_dir, train_years, test_years)
+    cur, numeric, categorical = _study_current(spark, base_dir)
+    path = path or os.path.join(run_folder(spark, "naive_bayes_study"), "study_rows")
     study = write_parquet(cur.filter(draft.years_filter([*train_years, *test_years])), path)
     return (study.filter(draft.years_filter(train_years)),
             study.filter(draft.years_filter(test_years)), numeric, categorical)
 
 
 def _labelled_train(spark, base_dir):
-    _, train, _, numeric, categorical = nb_rows(spark, base_dir)
-    return train, numeric, categorical
+    cur, numeric, categorical = _study_current(spark, base_dir)
+    return cur.filter(draft.years_filter(draft.NB_TRAIN_YEARS)), numeric, categorical
 
 
 def class_gaussian_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -247,32 +245,29 @@ def align_class_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def naive_bayes_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted model as one long table, priors included."""
-    train, numeric, categorical = _labelled_train(spark, base_dir)
+    train, _, numeric, categorical = study_cohorts(spark, base_dir, test_years=[])
     return nb.fit(train, draft.LABEL, numeric, categorical)
 
 
-def fitted_model(spark: SparkSession, base_dir: str,
-                 train_years: Sequence[int] = draft.NB_TRAIN_YEARS,
-                 test_years: Sequence[int] = draft.NB_TEST_YEARS):
-    """(model, model table, test rows)."""
-    _, train, test, numeric, categorical = nb_rows(
-        spark, base_dir, train_years, test_years)
+def fitted_model(spark: SparkSession, base_dir: str):
+    """(model, test rows), both from one stored table of the study's rows."""
+    train, test, numeric, categorical = study_cohorts(spark, base_dir)
     table = nb.fit(train, draft.LABEL, numeric, categorical)
     model = nb.NaiveBayesModel.from_table(table, draft.POSITIVE, draft.NEGATIVE,
                                           numeric, categorical)
-    return model, table, test
+    return model, test
 
 
 def likelihood_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per test player and usable feature, the log-likelihood under each class."""
-    model, _, test = fitted_model(spark, base_dir)
+    model, test = fitted_model(spark, base_dir)
     return model.likelihood_lookup(test, "id")
 
 
 def gaussian_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class-conditional density of weight_norm for each 2001 player, plain
     and as a directly computed log."""
-    _, train, test, _, _ = nb_rows(spark, base_dir)
+    train, test, _, _ = study_cohorts(spark, base_dir)
     stats = {r["label"]: (r["mean"], r["variance"]) for r in
              nb.class_gaussian_stats(train, draft.LABEL, ["weight_norm"]).collect()}
     x = nan_to_null("weight_norm")
@@ -293,7 +288,7 @@ def gaussian_density(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_odds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive Bayes log-odds of 'yes' for each 2001 player."""
-    model, _, test = fitted_model(spark, base_dir)
+    model, test = fitted_model(spark, base_dir)
     return test.select("id", model.log_odds().alias("log_odds"))
 
 
@@ -304,13 +299,13 @@ def threshold_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def naive_bayes_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-odds and predicted label of each 2001 player."""
-    model, _, test = fitted_model(spark, base_dir)
+    model, test = fitted_model(spark, base_dir)
     return model.transform(test, ["id"])
 
 
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of 2001 players whose prediction equals the stored label."""
-    model, _, test = fitted_model(spark, base_dir)
+    model, test = fitted_model(spark, base_dir)
     scored = model.transform(test, ["id", F.col(draft.LABEL).alias("label")])
     return nb.accuracy(scored)
 
@@ -318,10 +313,9 @@ def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 def attach_target(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each 2001 prediction with the stored label of the same id's current
     row, by a left join on id (no prediction dropped or doubled)."""
-    model, _, test = fitted_model(spark, base_dir)
+    model, test = fitted_model(spark, base_dir)
     predictions = model.transform(test, ["id"])
-    labels = _current(spark, base_dir, [draft.LABEL]).select(
-        "id", F.col(draft.LABEL).alias("label"))
+    labels = test.select("id", F.col(draft.LABEL).alias("label"))
     return predictions.join(labels, "id", "left").select("id", "prediction", "label")
 
 
