@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.splits import range_bucket, row_position
@@ -39,6 +39,37 @@ def batched_sse(pred: DataFrame, order: str, batch_size: int = 32,
         (F.sum(F.col("_n") * F.col("_sse")) / F.sum("_n")).alias("batched_sse"))
 
 
+def ranking_auc(df: DataFrame, order: str, reached: str) -> DataFrame:
+    """``(players, reached, auc)`` of a ranking, least ``order`` first.
+
+    ``auc``: of all pairs of one row with ``reached`` and one without, the share
+    in which the first ranks before the second, a tie counting half; null if
+    there is no pair. ``order`` is a double without nulls.
+
+    Equal values are counted together, so a value that many rows share is one
+    row. Pairs are then counted within value ranges, and between ranges from
+    the ranges' totals.
+    """
+    hit = F.col(reached).cast("long")
+    values = df.groupBy(F.col(order).alias("_value")).agg(
+        F.sum(hit).alias("_yes"), F.sum(1 - hit).alias("_no"))
+    earlier = Window.partitionBy("_range").orderBy("_value").rowsBetween(
+        Window.unboundedPreceding, -1)
+    half = F.col("_yes") / 2
+    ranges = (values.withColumn("_range", range_bucket(values, "_value"))
+              .withColumn("_before", F.coalesce(F.sum("_yes").over(earlier), F.lit(0)))
+              .groupBy("_range").agg(F.sum("_yes").alias("_yes"), F.sum("_no").alias("_no"),
+                                     F.sum(F.col("_no") * (F.col("_before") + half)).alias("_won")))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_yes").over(earlier), F.lit(0)).cast("double")
+    total = ranges.withColumn("_won", F.col("_won") + F.col("_no") * before).agg(
+        F.coalesce(F.sum("_yes"), F.lit(0)).alias("reached"),
+        F.coalesce(F.sum("_no"), F.lit(0)).alias("_no"), F.sum("_won").alias("_won"))
+    pairs = F.col("reached").cast("double") * F.col("_no")
+    return total.select((F.col("reached") + F.col("_no")).alias("players"), "reached",
+                        F.when(pairs > 0, F.col("_won") / pairs).alias("auc"))
+
+
 def evaluate_metric(pred: DataFrame, name: str,
                     metric: Callable[[Column, Column], Column],
                     truth: str = "t", prediction: str = "prediction") -> DataFrame:

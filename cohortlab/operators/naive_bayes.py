@@ -317,6 +317,45 @@ class NaiveBayesModel:
                 .withColumn("prediction",
                             threshold_label("log_odds", self.positive, self.negative)))
 
+    def ablation(self, df: DataFrame, label: str) -> DataFrame:
+        """``(left_out, test_rows, correct, accuracy, changed)``: the rows of
+        ``df`` scored by the whole model (``none``) and without each feature.
+
+        ``correct`` counts predictions equal to ``label`` (a null never is),
+        ``changed`` those that differ from the whole model's. Each row's
+        likelihood ratios are computed once and summed for every feature left
+        out; one partial aggregation counts all of them.
+        """
+        terms = self.likelihood_terms()
+        ratios = df.select(F.col(label).alias("_label"), self.prior_log_ratio().alias("_prior"),
+                           F.array(*[F.coalesce(ly - ln, F.lit(0.0)) for _, ly, ln in terms])
+                           .alias("_ratios"))
+
+        def prediction(left_out: int | None) -> Column:
+            total = F.col("_prior")
+            for i in range(len(terms)):
+                if i != left_out:
+                    total = total + F.col("_ratios")[i]
+            return total >= 0
+
+        names = ["none", *(f for f, _, _ in terms)]
+        predicted = ratios.select(
+            (F.col("_label") == self.positive).alias("_yes"),
+            (F.col("_label") == self.negative).alias("_no"),
+            *[prediction(i - 1 if i else None).alias(f"_p{i}") for i in range(len(names))])
+        counts = predicted.agg(F.count(F.lit(1)).alias("test_rows"), *[
+            count for i in range(len(names)) for count in (
+                F.count_if(F.when(F.col(f"_p{i}"), F.col("_yes")).otherwise(F.col("_no")))
+                .alias(f"_correct{i}"),
+                F.count_if(F.col(f"_p{i}") != F.col("_p0")).alias(f"_changed{i}"))])
+        rows = F.array(*[F.struct(F.lit(name).alias("left_out"), F.col(f"_correct{i}").alias("correct"),
+                                  F.col(f"_changed{i}").alias("changed"))
+                         for i, name in enumerate(names)])
+        return counts.select("test_rows", F.inline(rows)).select(
+            "left_out", "test_rows", "correct",
+            F.when(F.col("test_rows") > 0, F.col("correct") / F.col("test_rows")).alias("accuracy"),
+            "changed")
+
     def likelihood_lookup(self, df: DataFrame, key: str = "id",
                           var_floor: float = 1e-9,
                           prob_floor: float = 1e-9) -> DataFrame:

@@ -82,15 +82,21 @@ def hex_prefix_bucket(key: str | Column, chars: int = 4) -> Column:
     return F.conv(F.substring(k, 1, chars), 16, 10).cast("long")
 
 
-def range_bucket(df: DataFrame, column: str, buckets: int = 4096) -> Column:
-    """Order-preserving bucket of a numeric column: equal-width ranges
-    between its minimum and maximum (one small aggregate)."""
-    lo, hi = df.agg(F.min(column), F.max(column)).first()
-    if lo is None:
-        return F.lit(0).cast("long")
-    width = (float(hi) - float(lo)) / buckets or 1.0
-    b = F.floor((F.col(column).cast("double") - F.lit(float(lo))) / F.lit(width))
-    return F.least(b, F.lit(buckets - 1)).cast("long")
+def range_bucket(df: DataFrame, column: str, buckets: int = 256) -> Column:
+    """Order-preserving bucket of a numeric column without nulls, cut at its
+    approximate quantiles (one small aggregate), so that the buckets stay even
+    however the values are spread."""
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.agg(F.percentile_approx(column, shares, 100 * buckets)).first()[0] or []))
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.col(column) <= F.lit(cuts[middle]), search(low, middle)).otherwise(
+            search(middle + 1, high))
+
+    return search(0, len(cuts)).cast("long")
 
 
 def row_position(df: DataFrame, order: Sequence[str | Column], bucket: Column,

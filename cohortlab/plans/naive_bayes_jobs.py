@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import gaussian_log_density, nan_to_null
 from cohortlab.operators import naive_bayes as nb
+from cohortlab.operators.metrics import ranking_auc
 from cohortlab.operators.splits import class_filter, plan_years
 from cohortlab.operators.stats import moments, moments_with_total
 from cohortlab.plans import draft, sql_text
@@ -94,6 +95,32 @@ NAIVE_BAYES_CONFUSION_MATRIX_SQL = _nb_sql(
 # Scoring with a stored and reloaded model gives the study's rows.
 NAIVE_BAYES_MODEL_ROUNDTRIP_SQL = _nb_sql(
     "SELECT id, log_odds, prediction FROM scored", _PLAN_TRAIN, _PLAN_TEST)
+# The 2001 players scored by the whole model and without each feature.
+NAIVE_BAYES_FEATURE_ABLATION_SQL = _nb_sql(f"""SELECT left_out, count(*) AS test_rows,
+  count(*) FILTER (WHERE prediction = label) AS correct,
+  CAST(count(*) FILTER (WHERE prediction = label) AS DOUBLE) / count(*) AS accuracy,
+  count(*) FILTER (WHERE prediction <> whole) AS changed
+FROM (SELECT t.id, f.left_out, any_value(t.{draft.LABEL}) AS label, any_value(s.prediction) AS whole,
+        CASE WHEN (SELECT z FROM prior_term) + coalesce(sum(l.log_yes - l.log_no)
+               FILTER (WHERE l.feature <> f.left_out), 0) >= 0 THEN 'yes' ELSE 'no' END AS prediction
+      FROM test t CROSS JOIN (SELECT unnest({['none', *draft.NB_NUMERIC, *draft.NB_CATEGORICAL]})
+                              AS left_out) f
+      JOIN scored s ON s.id = t.id LEFT JOIN lookup l ON l.id = t.id GROUP BY t.id, f.left_out)
+GROUP BY left_out""")
+# How well three rankings put the 2001 players who reached the league first.
+DRAFT_ORDER_BENCHMARK_SQL = _nb_sql(f"""SELECT ranking, CAST(sum(y + n) AS BIGINT) AS players,
+  CAST(sum(y) AS BIGINT) AS reached,
+  CASE WHEN sum(y) * sum(n) > 0 THEN sum(n * (above + y / 2.0)) / (sum(y) * sum(n)) END AS auc
+FROM (SELECT *, sum(y) OVER (PARTITION BY ranking ORDER BY place) - y AS above
+      FROM (SELECT ranking, place, count(*) FILTER (WHERE label = 'yes') AS y,
+                   count(*) FILTER (WHERE label = 'no') AS n
+            FROM (SELECT 'model' AS ranking, -s.log_odds AS place, t.{draft.LABEL} AS label
+                  FROM test t JOIN scored s ON s.id = t.id
+                  UNION ALL SELECT 'overall', overall, {draft.LABEL} FROM test
+                  UNION ALL SELECT 'css_rank', coalesce({sql_text.clean('css_rank_norm')},
+                                                        CAST('inf' AS DOUBLE)), {draft.LABEL} FROM test)
+            WHERE label IN ('yes', 'no') GROUP BY ranking, place))
+GROUP BY ranking""")
 # Class densities of weight_norm for each 2001 player with a value.
 GAUSSIAN_DENSITY_SQL = _nb_sql("""SELECT t.id,
   exp(-ln(2 * pi() * gy.v) / 2 - (t.x - gy.mean) * (t.x - gy.mean) / (2 * gy.v)) AS density_yes,
@@ -310,6 +337,30 @@ def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return nb.accuracy(scored)
 
 
+def naive_bayes_feature_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each feature adds: accuracy on the 2001 players without it, and
+    how many predictions change, beside the whole model."""
+    model, test = fitted_model(spark, base_dir)
+    return model.ablation(test, draft.LABEL)
+
+
+def draft_order_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the model's score, the teams' draft order and the scouts'
+    ranking each put the 2001 players who reached the league before the
+    others. Players without a scouts' rank share the last place."""
+    model, test = fitted_model(spark, base_dir)
+    unranked = F.lit(float("inf"))
+    places = write_parquet(
+        test.filter(F.col(draft.LABEL).isin(draft.LABEL_VALUES)).select(
+            (F.col(draft.LABEL) == draft.POSITIVE).alias("reached"),
+            (-model.log_odds()).alias("model"), F.col("overall").cast("double").alias("overall"),
+            F.coalesce(nan_to_null("css_rank_norm"), unranked).alias("css_rank")),
+        os.path.join(run_folder(spark, "draft_order_benchmark"), "places"))
+    rankings = [ranking_auc(places, name, "reached").select(F.lit(name).alias("ranking"), "*")
+                for name in ("model", "overall", "css_rank")]
+    return rankings[0].union(rankings[1]).union(rankings[2])
+
+
 def attach_target(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each 2001 prediction with the stored label of the same id's current
     row, by a left join on id (no prediction dropped or doubled)."""

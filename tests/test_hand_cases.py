@@ -11,7 +11,7 @@ from cohortlab.functions.columns import threshold_label
 from cohortlab.operators import naive_bayes as nb
 from cohortlab.operators import ridge
 from cohortlab.operators.features import OneHot, Scaler, pair_terms, with_pairs
-from cohortlab.operators.metrics import batched_sse, evaluate_metric, squared_error_summary
+from cohortlab.operators.metrics import batched_sse, evaluate_metric, ranking_auc, squared_error_summary
 from cohortlab.operators.splits import (drop_columns, fold_layout, holdout_cut,
                                         kfold_assign, row_position, range_bucket)
 from cohortlab.operators.stats import moments
@@ -163,6 +163,26 @@ def test_row_position_ignores_partitioning(spark):
         assert got == {k: k for k in range(1000)}
 
 
+def test_ranges_stay_even_beside_an_outlier(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(800)] + [(1e18,)], "k double")
+    sizes = [r["count"] for r in
+             df.groupBy(range_bucket(df, "k", 8).alias("b")).count().orderBy("b").collect()]
+    assert len(sizes) == 8 and max(sizes) < 120
+
+
+def test_ranking_auc(spark):
+    rng = np.random.default_rng(1)
+    rows = [(float(v), bool(y)) for v, y in zip(rng.integers(0, 40, 900), rng.random(900) < 0.3)]
+    rows += [(math.inf, True), (math.inf, False), (math.inf, False)]
+    yes, no = [v for v, y in rows if y], [v for v, y in rows if not y]
+    won = sum((a < b) + (a == b) / 2 for a in yes for b in no)
+    got = ranking_auc(spark.createDataFrame(rows, "v double, y boolean"), "v", "y").first()
+    assert tuple(got) == (len(rows), len(yes), pytest.approx(won / len(yes) / len(no)))
+    for some, want in (([], (0, 0, None)), ([(1.0, True)], (1, 1, None))):
+        df = spark.createDataFrame(some, "v double, y boolean")
+        assert tuple(ranking_auc(df, "v", "y").first()) == want
+
+
 def test_drop_unknown_column_fails(spark):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises(ValueError):

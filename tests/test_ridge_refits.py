@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.operators.features import Scaler
+from cohortlab.plans import draft
 from cohortlab.plans import ridge_jobs as R
+from cohortlab.plans.scaling_jobs import ridge_scaling_study
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +124,43 @@ def test_fold_errors_agree_with_the_curve(spark, small_dir):
     for k in range(10):
         ratios = [f["ratio"] for f in rows if f["fold"] == k and f["n_rows"]]
         assert not ratios or min(ratios) == 1.0
+
+
+def test_scaling_study_matches_refits(spark, small_dir, study):
+    st, *_ = study
+    got = {(r["scale"], r["fitted_on"], r["lam_idx"]): r
+           for r in ridge_scaling_study(spark, small_dir).collect()}
+    assert len(got) == 4 * len(st.grid)
+    columns = [*draft.REG_NUMERIC, draft.TARGET]
+    folded, _, _ = R.folded_train(st.prep)
+    rows = {"train": folded.select(*st.prep.rows.columns, "fold"),
+            "test": st.prep.rows.filter("split = 'test'").withColumn("fold", F.lit(-1))}
+    for scale, kind in (("variance", "variance"), ("std", "zscore")):
+        parts = {}
+        for split, of in (("train", "train"), ("test", "test"), ("test", "train")):
+            scaler = Scaler.fit(st.prep.rows.filter(F.col("split") == of), columns, kind)
+            design = st.prep.spec.design(rows[split], scaler, [
+                "fold", scaler.expr(draft.TARGET).alias("t")]).collect()
+            variance = scaler.stats[None][draft.TARGET][1]
+            parts[split, of] = (np.array([r["x"] for r in design]), np.array([r["t"] for r in design]),
+                                np.array([r["fold"] for r in design]),
+                                variance if kind == "variance" else variance ** 0.5)
+        x, t, f, games = parts["train", "train"]
+        for idx, lam in st.grid[1:]:
+            squares, weights = 0.0, []
+            for k in range(st.cv.slots):
+                out = f != k
+                a = lam * np.eye(x.shape[1]) + x[out].T @ x[out]
+                weights.append(np.linalg.pinv(a, rcond=1e-15) @ (x[out].T @ t[out]))
+                squares += ((t[~out] - x[~out] @ weights[-1]) ** 2).sum()
+            for fitted_on, of in (("each", "test"), ("train", "train")):
+                xt, tt, _, unit = parts["test", of]
+                error = np.sqrt(np.mean((tt - xt @ np.mean(weights, axis=0)) ** 2)) * unit
+                row = got[scale, fitted_on, idx]
+                assert row["validation_rmse"] == pytest.approx(np.sqrt(squares / len(t)) * games, rel=1e-6)
+                assert row["test_rmse"] == pytest.approx(error, rel=1e-6)
+    for scale in ("variance", "std"):
+        for fitted_on in ("each", "train"):
+            mine = [r for k, r in got.items() if k[:2] == (scale, fitted_on)]
+            best = min(mine, key=lambda r: (r["validation_rmse"], r["lam_idx"]))
+            assert [r for r in mine if r["chosen"]] == [best]
