@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -73,28 +74,37 @@ def store_blocks(docs: DataFrame, path: str) -> DataFrame:
     number of each word by position."""
     id_type = docs.schema["id"].dataType.simpleString()
 
+    def block_rows(block: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lists = batch.column("words")
+        coded = lists.flatten().dictionary_encode()
+        numbers = coded.indices.to_numpy(zero_copy_only=False)
+        # Words are numbered as they appear, and counted in that order.
+        often = coded.indices.value_counts().field("counts").to_numpy()
+        order = np.argsort(-often, kind="stable")
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order))
+        words = coded.dictionary.take(pa.array(order))
+        ids, sizes = batch.column("id"), lists.value_lengths().to_numpy(zero_copy_only=False)
+        ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+
+        def row(ids: pa.Array, lengths: bytes | None, numbers: bytes | None, words: pa.Array):
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int64()), one_list(ids), pa.array([lengths], pa.binary()),
+                 pa.array([numbers], pa.binary()), one_list(words)],
+                ["block", "ids", "lengths", "numbers", "words"])
+
+        yield row(ids[:0], None, None, words)
+        for at in range(0, len(ids), ROW_DOCUMENTS):
+            to = min(at + ROW_DOCUMENTS, len(ids))
+            yield row(ids[at:to], packed(sizes[at:to]), packed(place[numbers[ends[at]:ends[to]]]),
+                      words[:0])
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 33
-        for number, batch in enumerate(batches):
-            lists = batch.column("words")
-            coded = lists.flatten().dictionary_encode()
-            numbers = coded.indices.to_numpy(zero_copy_only=False)
-            order = np.argsort(-np.bincount(numbers, minlength=len(coded.dictionary)), kind="stable")
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            words = coded.dictionary.take(pa.array(order))
-            ids, sizes = batch.column("id"), lists.value_lengths().to_numpy(zero_copy_only=False)
-            ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
-            rows = [{"block": first + number, "words": words}]
-            for at in range(0, len(ids), ROW_DOCUMENTS):
-                to = min(at + ROW_DOCUMENTS, len(ids))
-                rows.append({"block": first + number, "ids": ids[at:to], "lengths": packed(sizes[at:to]),
-                             "numbers": packed(place[numbers[ends[at]:ends[to]]])})
-            for row in rows:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([row["block"]], pa.int64()), one_list(row.get("ids", ids[:0])),
-                    pa.array([row.get("lengths")], pa.binary()), pa.array([row.get("numbers")], pa.binary()),
-                    one_list(row.get("words", words[:0]))], ["block", "ids", "lengths", "numbers", "words"])
+        # No name here holds a batch, so each is freed before the next is read, and
+        # its memory given back, since the process lives on for later stages.
+        for rows in map(block_rows, count(TaskContext.get().partitionId() << 33), batches):
+            yield from rows
+            pa.default_memory_pool().release_unused()
 
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(JAVA_PATTERN), 0)
     (docs.select("id", words.alias("words"))
@@ -161,11 +171,11 @@ def encode_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
             if ids is None:
                 place, length, ids = (np.concatenate(p) for p in zip(*parts or [[np.zeros(0, int)] * 3]))
                 # By word number: how many ids, and where they begin.
-                count, start = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
-                count[place], start[place] = length, np.cumsum(length, dtype=np.int64) - length
+                n_ids, start = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+                n_ids[place], start[place] = length, np.cumsum(length, dtype=np.int64) - length
             out = []
             for doc, text in zip(r.doc_ids, in_pieces(unpacked(r.numbers), unpacked(r.lengths))):
-                n = count[text]
+                n = n_ids[text]
                 shift = np.repeat(start[text] - np.cumsum(n) + n, n)
                 out.append((doc, ids[shift + np.arange(len(shift))].astype("<u4").tobytes()))
             yield pd.DataFrame(out, columns=["id", "tokens"]).astype({"id": object})
