@@ -23,10 +23,15 @@ LONG_HEX = r"[0-9a-f]{24,}"
 
 WINDOW = 24
 #: Character class: its long strings, its symbols, least entropy of a window in bits.
+#: Fewer symbols give random strings less entropy. The least values of the last two
+#: classes lose about one in a hundred random strings of ``WINDOW`` characters, from 36
+#: symbols in lower case and from the 32 of base32 in upper case.
 CLASSES = {
     "random_hex": (r"[0-9A-Fa-f]{24,}", "0123456789abcdef", 3.0),
     "random_text": (r"[A-Za-z0-9+/_-]{24,}",
                     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 4.0),
+    "random_lower": (r"[a-z0-9]{24,}", "abcdefghijklmnopqrstuvwxyz0123456789", 3.6),
+    "random_upper": (r"[A-Z0-9]{24,}", "abcdefghijklmnopqrstuvwxyz0123456789", 3.5),
 }
 #: Strings that are long and mixed but harmless: samples, fillers, counted-up digits.
 ALLOWED = (r"(?i)example|sample|placeholder|changeme|x{6,}|0{8,}|12345678|abcdefgh|"
@@ -92,6 +97,17 @@ def window_entropy(string: Column, symbols: str, window: int = WINDOW) -> Column
                        lambda state: state["most"])
 
 
+def outermost(spans: Column) -> Column:
+    """The sorted ``spans`` without those that lie within one before them."""
+    def add(state: Column, span: Column) -> Column:
+        return F.struct(F.greatest(state["reach"], span["end"]).alias("reach"),
+                        F.when(span["end"] > state["reach"], F.concat(state["spans"], F.array(span)))
+                        .otherwise(state["spans"]).alias("spans"))
+
+    start = F.struct(F.lit(0).alias("reach"), F.array().cast(SPANS).alias("spans"))
+    return F.aggregate(spans, start, add, lambda state: state["spans"])
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` plus two arrays of spans (start, order, kind, end), each sorted:
     ``known_spans`` of fixed forms and ``secret_spans`` with the random-looking
@@ -114,8 +130,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = docs.withColumns({"known_spans": known, "random_spans": more})
     apart = F.filter("random_spans", lambda r: ~F.exists(
         "known_spans", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return found.withColumn("secret_spans", F.array_sort(F.concat("known_spans", apart))).drop(
-        "random_spans")
+    return found.withColumn("secret_spans", F.array_sort(F.concat(
+        "known_spans", outermost(F.array_sort(apart))))).drop("random_spans")
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
