@@ -33,9 +33,11 @@ CLASSES = {
     "random_lower": (r"[a-z0-9]{24,}", "abcdefghijklmnopqrstuvwxyz0123456789", 3.6),
     "random_upper": (r"[A-Z0-9]{24,}", "abcdefghijklmnopqrstuvwxyz0123456789", 3.5),
 }
-#: Strings that are long and mixed but harmless: samples, fillers, counted-up digits.
-ALLOWED = (r"(?i)example|sample|placeholder|changeme|x{6,}|0{8,}|12345678|abcdefgh|"
-           r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
+#: Harmless parts of long strings, from one separator to the next: samples, fillers,
+#: counted-up digits. What stands beside them may still be a secret.
+HARMLESS_PART = (r"(?i)(?<![^/_-])[^/_-]*(?:example|sample|placeholder|changeme|x{6,}|0{8,}|"
+                 r"12345678|abcdefgh)[^/_-]*")
+UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 
 
@@ -119,10 +121,14 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         spans_of(text, ACCESS_KEY, "access", 1), spans_of(text, LONG_HEX, "hex", 2)))
 
     def random_looking(symbols: str, least: float):
-        def accepted(match: Column) -> Column:
-            string = F.lower(match) if symbols.upper().count("A") == 1 else match
-            mixed = match.rlike("[0-9]") & match.rlike("[A-Za-z]") & ~match.rlike(ALLOWED)
+        def random_part(part: Column) -> Column:
+            string = F.lower(part) if symbols.upper().count("A") == 1 else part
+            mixed = (F.length(part) >= WINDOW) & part.rlike("[0-9]") & part.rlike("[A-Za-z]")
             return mixed & (F.when(mixed, window_entropy(string, symbols)) >= least)
+
+        def accepted(match: Column) -> Column:
+            parts = F.split(F.regexp_replace(match, HARMLESS_PART, " "), " ")
+            return ~match.rlike(UUID) & F.exists(parts, random_part)
         return accepted
 
     more = F.concat(*[spans_of(text, pattern, kind, 3 + i, random_looking(symbols, least))
