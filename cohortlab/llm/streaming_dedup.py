@@ -1,11 +1,11 @@
 """Exact duplicates of texts, found by a stream with keyed state on disk.
 
 Every arriving row carries a digest of its normalised text. A streaming
-aggregation keyed by that digest keeps, for ever, the digest, the identifier of
+aggregation keyed by that digest keeps, without expiry, the digest, the identifier of
 the row that stays and a locator of that row; its state lives in RocksDB, so it
-may outgrow memory, and its checkpoint lies in the shared folder, so a lost
-executor or a restart resumes it. Texts behind a digest that was hit more than
-once are then compared byte by byte.
+may outgrow memory, and its checkpoint lies in the shared folder, so it survives
+a lost executor. Every call starts with an empty state and digests all rows. Texts
+behind a digest that was hit more than once are then compared byte by byte.
 
 Odd input: a null text counts as empty; white-space-only texts equal the empty
 one. A null identifier loses every tie. Of rows repeated whole, one stays. An
