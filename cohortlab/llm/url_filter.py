@@ -90,7 +90,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
                            ).withColumnRenamed("id", id_col)
 
     share = min(1.0, TRAINING_ROWS / seen[0])
-    sample = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)
+    # With the id, copies of one address are drawn one by one.
+    sample = labelled.where(F.pmod(F.xxhash64("id", "url"), F.lit(1_000_000)) < share * 1_000_000)
     # Few rows of a suffix say little: ten rows of the overall share are added.
     suffixes = sample.groupBy("suffix").agg(
         ((F.sum("label") + 10 * blocked) / (F.count("label") + 10)).alias("suffix_blocked"))

@@ -48,6 +48,15 @@ def test_trees_learn_from_labelled_addresses(spark):
     assert (verdicts[400], verdicts[401]) == ("allow", "block")
 
 
+def test_copies_are_drawn_one_by_one(spark, monkeypatch):
+    """Two addresses make up all labelled rows; a small sample still has both."""
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 100)
+    urls = ["http://s.org/a"] * 1000 + ["http://s.com/de/1?a=1&b=2&c=3"] * 1000 + [
+        "http://x.net/a", "http://y.net/fr/9?a=7&b=2&c=3"]
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages(spark, urls)).collect()}
+    assert (verdicts[2000], verdicts[2001]) == ("allow", "block")
+
+
 @pytest.mark.parametrize("name", ["small_dir", "odd_dir"])
 def test_whole_table(spark, request, name):
     folder = request.getfixturevalue(name)
