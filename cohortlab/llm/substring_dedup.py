@@ -32,6 +32,9 @@ GRAM = 256
 #: Runs under one gram up to which they are compared in one part; the windows of
 #: larger groups are counted one by one.
 LARGE_GROUP = 4000
+#: Text compared in one part, on average at most. The comparison holds several 8-byte
+#: numbers for each byte of it.
+PART_BYTES = 1 << 20
 #: A byte that no UTF-8 text holds.
 BREAK = b"\xff"
 RANDOM = np.random.default_rng(400).integers(0, 2**64, 256 + 16, dtype=np.uint64)
@@ -234,7 +237,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     unsettled = texts.alias("t").join(
         open_runs.alias("o"), same_text).select(
         "o.id", "o.version", "gram", "large", "first", cut("text", "first", "last").alias("data"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = open_runs.where("NOT large").agg(
+        F.sum(F.col("last") - F.col("first") + min_bytes + 1)).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                -(-n_bytes // PART_BYTES))
     spans = (settled.union(compared_runs(unsettled, min_bytes, parts)).groupBy("id", "version")
              .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 

@@ -54,6 +54,22 @@ def test_odd_rows(documents, monkeypatch, large):
     assert found(substring_dedup.remove_repeated_passages(documents(rows))) == expected(rows)
 
 
+def test_more_text_makes_more_parts(documents, monkeypatch):
+    sizes, compared_runs = [], substring_dedup.compared_runs
+
+    def measured(unsettled, min_bytes, parts):
+        sizes.append(unsettled.selectExpr("sum(length(data))").first()[0] / parts)
+        return compared_runs(unsettled, min_bytes, parts)
+
+    monkeypatch.setattr(substring_dedup, "compared_runs", measured)
+    monkeypatch.setattr(substring_dedup, "PART_BYTES", 1000, raising=False)
+    rng = random.Random(6)
+    shared = "".join(rng.choices("abcdefgh", k=900))
+    rows = [(i, shared[i * 7:800 + i * 5] + str(i) * 9) for i in range(20)]
+    assert found(substring_dedup.remove_repeated_passages(documents(rows))) == expected(rows)
+    assert 0 < sizes[0] <= 1000
+
+
 def test_empty_table(documents):
     assert substring_dedup.remove_repeated_passages(documents([])).count() == 0
 
