@@ -1,36 +1,40 @@
 """Ridge regression with a penalised intercept, fitted from Gram matrices.
 
 The row work is one pass: each task sums ``Z'Z`` (``Z = [x, t]``) of its rows,
-separately per fold, with NumPy over Arrow batches, and emits the upper
-triangle as ``(fold, i, j, value)`` cells; Spark sums the cells across tasks
-(partial aggregation). Only the summed matrices, whose size depends on the
-number of terms and folds but not on the number of rows, reach the driver.
+separately per fold, with NumPy over Arrow batches. Rows dealt by their position
+in the shuffled order lie in one or two folds a task, so a task sends on one or
+two matrices, however many folds there are. The matrices are added up in blocks
+of cells, which also gives each fold the sum of all others.
 
 From those, every penalty and fold is solved without touching the rows again:
-the model of fold k is fitted on ``G - G_k`` and its squared error on fold k
-is ``u' G_k u`` with ``u = [w, -1]``. So the number of scans does not grow with
-the penalty grid or the fold count.
+the model of fold k is fitted on the rows outside it (their sum is ``G - G_k``)
+and its squared error on fold k is ``u' G_k u`` with ``u = [w, -1]``. So the number
+of scans does not grow with the penalty grid or the fold count. Each fold is solved
+in a task of its own; only weights and errors reach the driver.
 
 The solve is ``w = pinv(lam I + X'X) X't``: the penalty applies to the
 intercept too and is not divided by the row count; singular values below
 ``rcond`` times the largest are dropped, which gives the minimum-norm
-least-squares weights at ``lam = 0``.
+least-squares weights at ``lam = 0``. ``ridge_steps`` fits designs with too many
+terms for a matrix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.operators.block_sums import BLOCK, Vectors, block_sums, lists_of
 from cohortlab.operators.features import pair_terms
+from cohortlab.session import reliable_checkpoint
 
 MAX_TERMS = 4_000
-_CELLS_PER_BATCH = 1 << 18
 
 
 def _expand(base: np.ndarray, pairs: np.ndarray | None) -> np.ndarray:
@@ -41,23 +45,77 @@ def _expand(base: np.ndarray, pairs: np.ndarray | None) -> np.ndarray:
     return np.hstack([ones, base, base[:, pairs[:, 0]] * base[:, pairs[:, 1]]])
 
 
-def _list_matrix(column: pa.Array, width: int) -> np.ndarray:
+def list_matrix(column: pa.Array, width: int) -> np.ndarray:
+    """An Arrow column of lists of ``width`` numbers as a matrix."""
     values = column.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(-1, width).astype(np.float64, copy=False)
 
 
-def gram_cells(df: DataFrame, d: int, interactions: bool = True,
-               base_col: str = "_base", t_col: str = "t",
-               fold_col: str | None = "fold") -> DataFrame:
-    """Summed ``Z'Z`` cells ``(fold, i, j, value)``, i <= j.
+@dataclass(frozen=True)
+class Grams:
+    """Gram matrices by fold, each the upper triangle of a matrix of ``size`` rows.
+
+    ``blocks`` has fold k under slot k. Of the first ``folds`` folds, slot -1 - k
+    has the sum over the others.
+    """
+
+    blocks: DataFrame
+    size: int
+    folds: int
+
+    def cells(self, fold: int = 0) -> DataFrame:
+        """``(i, j, value)`` with i <= j."""
+        size = self.size
+
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            i, j = np.triu_indices(size)
+            for batch in batches:
+                for block, values in zip(batch["block"].to_pylist(), lists_of(batch["values"])):
+                    part = slice(block * BLOCK, block * BLOCK + len(values))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(i[part].astype(np.int32)), pa.array(j[part].astype(np.int32)),
+                         pa.array(values)], names=["i", "j", "value"])
+
+        return self.blocks.filter(F.col("slot") == fold).mapInArrow(
+            spread, "i int, j int, value double")
+
+    def squared_errors(self, fold: int, weights: np.ndarray,
+                       factors: np.ndarray | None = None) -> np.ndarray:
+        """Sum of (t - x.w)^2 over the rows of ``fold`` for each row of ``weights``,
+        clamped at 0 (rounding can make a near-perfect fit slightly negative).
+        ``factors``: those of the fit, see ``cross_validate``."""
+        u = np.hstack([weights, np.full((len(weights), 1), -1.0)])
+        u = u if factors is None else u * factors
+        size = self.size
+
+        def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            i, j = np.triu_indices(size)
+            for batch in batches:
+                for block, values in zip(batch["block"].to_pylist(), lists_of(batch["values"])):
+                    part = slice(block * BLOCK, block * BLOCK + len(values))
+                    twice = np.where(i[part] == j[part], values, 2 * values)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.arange(len(u))), pa.array((u[:, i[part]] * u[:, j[part]]) @ twice)],
+                        names=["model", "error"])
+
+        found = (self.blocks.filter(F.col("slot") == fold)
+                 .mapInArrow(errors, "model long, error double")
+                 .groupBy("model").agg(F.sum("error").alias("error")).collect())
+        out = np.zeros(len(u))
+        for r in found:
+            out[r["model"]] = max(r["error"], 0.0)
+        return out
+
+
+def fold_grams(df: DataFrame, d: int, interactions: bool = True, folds: int = 1,
+               base_col: str = "_base", t_col: str = "t", fold_col: str | None = None) -> Grams:
+    """Summed ``Z'Z`` of every fold, stored once since each fit reads it.
 
     ``base_col`` holds the d base terms of each row; the constant and the pair
     products are added inside the task (``pair_terms`` order), so Spark ships
     d values per row rather than the whole design. ``t_col`` is the target.
-    Without ``fold_col`` every row counts in fold 0.
-
-    Each task emits one partial matrix per fold, so the shuffle carries
-    (tasks x folds x cells) values whatever the row count.
+    Without ``fold_col`` every row counts in fold 0. Folds from ``folds`` on (test
+    rows, say) are summed too, but belong to no other fold's complement.
     """
     p = 1 + d + (d * (d - 1) // 2 if interactions else 0)
     if p + 1 > MAX_TERMS:
@@ -65,53 +123,32 @@ def gram_cells(df: DataFrame, d: int, interactions: bool = True,
                          "grows with the square of the term count")
     pairs = (np.array([(i, j) for i, j, _ in pair_terms(["x"] * d)], dtype=np.int64)
              if interactions and d > 1 else None)
-    iu = np.triu_indices(p + 1)
 
-    def partial_grams(batches):
-        grams: dict[int, np.ndarray] = {}
+    def sums(batches: Iterator[pa.RecordBatch]) -> Vectors:
+        grams: Vectors = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            base = _list_matrix(batch.column(0), d)
+            base = list_matrix(batch.column(0), d)
             t = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
-            folds = (batch.column(2).to_numpy(zero_copy_only=False)
-                     if fold_col else np.zeros(batch.num_rows, dtype=np.int64))
+            fold = (batch.column(2).to_numpy(zero_copy_only=False)
+                    if fold_col else np.zeros(batch.num_rows, dtype=np.int64))
             z = np.hstack([_expand(base, pairs), t[:, None]])
-            for f in np.unique(folds):
-                zf = z[folds == f]
+            for f in np.unique(fold):
+                zf = z[fold == f]
                 g = grams.setdefault(int(f), np.zeros((p + 1, p + 1)))
                 g += zf.T @ zf
-        for f, g in grams.items():
-            vals = g[iu]
-            for s in range(0, len(vals), _CELLS_PER_BATCH):
-                e = min(s + _CELLS_PER_BATCH, len(vals))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(e - s, f, dtype=np.int32)),
-                     pa.array(iu[0][s:e].astype(np.int32)),
-                     pa.array(iu[1][s:e].astype(np.int32)),
-                     pa.array(vals[s:e])],
-                    names=["fold", "i", "j", "value"])
-
-    cols = [base_col, t_col] + ([fold_col] if fold_col else [])
-    return (df.select(*cols)
-            .mapInArrow(partial_grams, "fold int, i int, j int, value double")
-            .groupBy("fold", "i", "j").agg(F.sum("value").alias("value")))
-
+        return {f: g[np.triu_indices(p + 1)] for f, g in grams.items()}
 
-def collect_grams(cells: DataFrame, size: int, slots: int) -> np.ndarray:
-    """Symmetric matrices ``(slots, size, size)`` from summed cells.
+    def with_complements(block: Vectors) -> Vectors:
+        empty = np.zeros_like(next(iter(block.values())))
+        own = {k: block.get(k, empty) for k in range(folds)}
+        total = sum(own.values())
+        return {**block, **own, **{-1 - k: total - g for k, g in own.items()}}
 
-    The cells come over as Arrow batches (``toArrow``), column by column,
-    whatever the session's Arrow setting; a row-by-row collect of a few
-    million cells would cost more than the whole Gram pass.
-    """
-    table = cells.select("fold", "i", "j", "value").toArrow()
-    out = np.zeros((slots, size, size))
-    f, i, j = (table.column(c).to_numpy().astype(np.int64) for c in ("fold", "i", "j"))
-    v = table.column("value").to_numpy()
-    out[f, i, j] = v
-    out[f, j, i] = v
-    return out
+    cols = [base_col, t_col] + ([fold_col] if fold_col else [])
+    return Grams(reliable_checkpoint(block_sums(df.select(*cols), sums, with_complements)),
+                 p + 1, folds)
 
 
 class _SymmetricSolver:
@@ -167,20 +204,45 @@ class CrossValidation:
         return self.weights.mean(axis=1)
 
 
-def cross_validate(fold_grams: np.ndarray, lams: Sequence[float],
-                   rcond: float = 1e-15) -> CrossValidation:
-    """Fit each penalty on every fold's complement, score it on the fold."""
-    total = fold_grams.sum(axis=0)
-    slots, size, _ = fold_grams.shape
-    lam_arr = np.asarray(lams, dtype=np.float64)
-    weights = np.zeros((len(lam_arr), slots, size - 1))
-    sse = np.zeros((len(lam_arr), slots))
-    for k in range(slots):
-        train = total - fold_grams[k]
+def cross_validate(grams: Grams, lams: Sequence[float], rcond: float = 1e-15,
+                   factors: np.ndarray | None = None, complement: bool = True) -> CrossValidation:
+    """Fit each penalty on every fold's complement and score it on the fold, one task
+    a fold. Without ``complement``, fit on the fold's own rows.
+
+    ``factors`` multiply the columns of ``Z`` before the fit (another scaling of the
+    same features); weights and errors are then those of the multiplied columns.
+    """
+    size = grams.size
+
+    def fit(parts: pa.Table) -> pa.Table:
+        upper = np.triu_indices(size)
+        matrices = {}
+        parts = parts.sort_by("block").combine_chunks()
+        for outside in (False, True):
+            side = parts.filter(pc.equal(pc.less(parts["slot"], 0), outside))
+            gram = np.zeros((size, size))
+            if side.num_rows:
+                gram[upper] = np.concatenate([values for batch in side.to_batches()
+                                              for values in lists_of(batch["values"])])
+                gram.T[upper] = gram[upper]
+            matrices[outside] = gram if factors is None else gram * factors[:, None] * factors
+        own, train = matrices[False], matrices[complement]
         solver = _SymmetricSolver(train[:-1, :-1], rcond)
-        for li, lam in enumerate(lam_arr):
-            w = solver.solve(float(lam), train[:-1, -1])
-            weights[li, k] = w
-            sse[li, k] = sse_from_gram(fold_grams[k], w)
-    n_rows = np.rint(fold_grams[:, 0, 0]).astype(np.int64)
-    return CrossValidation(lam_arr, weights, sse, n_rows)
+        weights = [solver.solve(float(lam), train[:-1, -1]) for lam in lams]
+        slot = max(parts["slot"][0].as_py(), -1 - parts["slot"][0].as_py())
+        return pa.table({
+            "fold": pa.array([slot] * len(weights), pa.int32()),
+            "penalty": pa.array(range(len(weights)), pa.int32()),
+            "n": pa.array([round(own[0, 0])] * len(weights), pa.int64()),
+            "sse": pa.array([sse_from_gram(own, w) for w in weights], pa.float64()),
+            "weights": pa.array(weights, pa.list_(pa.float64()))})
+
+    fold = F.greatest("slot", -1 - F.col("slot"))
+    fits = (grams.blocks.filter(fold < grams.folds).groupBy(fold.alias("fold")).applyInArrow(
+        fit, "fold int, penalty int, n long, sse double, weights array<double>").toArrow())
+    weights = np.zeros((len(lams), grams.folds, size - 1))
+    sse, n_rows = np.zeros((len(lams), grams.folds)), np.zeros(grams.folds, np.int64)
+    for r in fits.to_pylist():
+        weights[r["penalty"], r["fold"]] = r["weights"]
+        sse[r["penalty"], r["fold"]], n_rows[r["fold"]] = r["sse"], r["n"]
+    return CrossValidation(np.asarray(lams, dtype=np.float64), weights, sse, n_rows)

@@ -10,7 +10,9 @@ the offsets.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,11 +111,17 @@ def row_position(df: DataFrame, order: Sequence[str | Column], bucket: Column,
     whole table), and the bucket sizes, a table with one row per bucket, are
     broadcast to add each bucket's offset. Everything is deterministic, so a
     retried task or a re-read branch gives the same positions.
+
+    Buckets are dealt by range, so each task ends up with consecutive positions.
+    The session's number of shuffle partitions is kept (rows may be few but costly
+    in what follows, so they aren't gathered in fewer tasks).
     """
-    tagged = df.withColumn("_bucket", bucket)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.withColumn("_bucket", bucket).repartitionByRange(tasks, "_bucket")
     within = Window.partitionBy("_bucket").orderBy(*order)
     numbered = tagged.withColumn("_local", F.row_number().over(within) - 1)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = (df.select(bucket.alias("_bucket"))
+             .groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
@@ -188,11 +196,31 @@ def random_split(df: DataFrame, n_train: int, n_test: int, key: str = "id",
                  seed: int = 7, role_col: str = "role") -> DataFrame:
     """Disjoint random train and test sets of exactly ``n_train`` and
     ``n_test`` rows: the first rows of the seeded shuffle are train, the next
-    ones test, the rest are dropped."""
+    ones test, the rest are dropped.
+
+    Nothing is sorted as a whole. A histogram of the shuffle keys' first digits (at
+    most 65,536 rows, on the driver) tells which bucket holds the last train row and
+    which the last test row. Only those two are ranked; the role of every other row
+    follows from its bucket. ``df`` is read three times and should be stored.
+    """
     keyed = seeded_shuffle(df, key, seed, "_shuffle_key")
-    placed = row_position(keyed, ["_shuffle_key", key],
-                          hex_prefix_bucket("_shuffle_key"), "_pos")
-    return (placed.filter(F.col("_pos") < n_train + n_test)
-            .withColumn(role_col, F.when(F.col("_pos") < n_train, F.lit("train"))
-                        .otherwise(F.lit("test")))
-            .drop("_shuffle_key", "_pos"))
+    keyed = keyed.withColumn("_bucket", F.coalesce(hex_prefix_bucket("_shuffle_key"), F.lit(0)))
+    sizes = sorted(tuple(r) for r in keyed.groupBy("_bucket").count().collect())
+    ends = list(accumulate(n for _, n in sizes))
+    buckets = [b for b, _ in sizes] + [1 << 16]
+
+    # The first bucket that isn't all train, and the first that isn't all kept.
+    train_cut, test_cut = (bisect_right(ends, n) for n in (n_train, n_train + n_test))
+    bucket, cuts = F.col("_bucket"), {buckets[c]: ends[c - 1] if c else 0
+                                      for c in (train_cut, test_cut)}
+    whole = keyed.filter((bucket < buckets[test_cut]) & (bucket != buckets[train_cut])).withColumn(
+        role_col, F.when(bucket < buckets[train_cut], "train").otherwise("test"))
+    within = Window.partitionBy("_bucket").orderBy("_shuffle_key", key)
+    before = F.when(bucket == buckets[train_cut], cuts[buckets[train_cut]]).otherwise(
+        cuts[buckets[test_cut]])
+    ranked = (keyed.filter(bucket.isin(list(cuts)))
+              .withColumn("_pos", F.row_number().over(within) - 1 + before)
+              .filter(F.col("_pos") < n_train + n_test)
+              .withColumn(role_col, F.when(F.col("_pos") < n_train, "train").otherwise("test"))
+              .drop("_pos"))
+    return whole.unionByName(ranked).drop("_shuffle_key", "_bucket")

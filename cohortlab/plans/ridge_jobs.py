@@ -11,7 +11,7 @@ Steps, each available as its own job:
    is multiplied; ``w0 = 1`` leads the design vector.
 3. Training rows are shuffled by a seeded hash, numbered, and cut into nine
    equal contiguous folds plus a tenth slot for the remainder.
-4. One Gram pass per fold; every penalty of ``lambda_grid`` is fitted on each
+4. One Gram pass over all folds; every penalty of ``lambda_grid`` is fitted on each
    fold's complement and scored on the fold; the ten fold weights of each
    penalty are averaged and scored on the test rows.
 5. The penalty of least validation error is chosen (and, for the record, the
@@ -23,7 +23,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,6 +90,12 @@ def regression_rows(spark: SparkSession, base_dir: str,
             .filter(F.col("_missing") == "").drop("_missing"))
 
 
+def stored_regression_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The study's regression rows, written once: for jobs that read them more than
+    once, since finding the current rows shuffles the whole table."""
+    return reliable_checkpoint(regression_rows(spark, base_dir))
+
+
 @dataclass
 class Prepared:
     """Regression rows with their fitted preparation (scaler, vocabulary)."""
@@ -122,17 +127,14 @@ class Prepared:
 def prepare(spark: SparkSession, base_dir: str,
             train_years: Sequence[int] = draft.REG_TRAIN_YEARS,
             test_years: Sequence[int] = draft.REG_TEST_YEARS,
-            interactions: bool = True, checkpoint: bool = True,
-            rows: DataFrame | None = None) -> Prepared:
+            interactions: bool = True, rows: DataFrame | None = None) -> Prepared:
     """Regression rows (materialised once in the shared checkpoint folder,
     since every later step reads them) and their fitted preparation.
 
     ``rows``: regression rows already stored as a table (read back from a
     written folder); they are used as they are."""
     if rows is None:
-        rows = regression_rows(spark, base_dir, train_years, test_years)
-        if checkpoint:
-            rows = reliable_checkpoint(rows)
+        rows = reliable_checkpoint(regression_rows(spark, base_dir, train_years, test_years))
     scaler = Scaler.fit(rows, [*draft.REG_NUMERIC, draft.TARGET], "variance", by="split")
     onehot = OneHot.fit(rows.filter(F.col("split") == "train"), draft.REG_CATEGORICAL)
     return Prepared(rows, scaler, DesignSpec(tuple(draft.REG_NUMERIC), onehot,
@@ -151,19 +153,15 @@ def lambda_grid(spark: SparkSession, base_dir: str) -> list[tuple[int, float]]:
 
 # -- shuffle, positions and folds --------------------------------------------
 
-def shuffled_train(prep: Prepared, seed: int = SEED) -> DataFrame:
-    train = prep.rows.filter(F.col("split") == "train")
-    return seeded_shuffle(train, "id", seed)
-
-
-def positioned_train(prep: Prepared, seed: int = SEED) -> DataFrame:
-    return number_rows(shuffled_train(prep, seed), ["shuffle_key", "id"],
-                       hex_prefix_bucket("shuffle_key"), "pos")
+def positioned_train(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """The train rows with their position in the shuffled order."""
+    shuffled = seeded_shuffle(rows.filter(F.col("split") == "train"), "id", seed)
+    return number_rows(shuffled, ["shuffle_key", "id"], hex_prefix_bucket("shuffle_key"), "pos")
 
 
 def folded_train(prep: Prepared, k: int = FOLDS, seed: int = SEED):
     """(train rows with ``pos`` and ``fold``, row count, fold slots)."""
-    placed = positioned_train(prep, seed)
+    placed = positioned_train(prep.rows, seed)
     n = prep.scaler.count("train")
     _, slots = fold_layout(n, k)
     return kfold_assign(placed, n, k), n, slots
@@ -178,17 +176,12 @@ class RidgeStudy:
     prep: Prepared
     grid: list[tuple[int, float]]
     cv: ridge.CrossValidation
-    test_gram: np.ndarray
+    test_errors: np.ndarray
 
     @property
     def terms(self) -> list[str]:
         return self.prep.terms
 
-    @cached_property
-    def test_errors(self) -> np.ndarray:
-        return np.array([ridge.sse_from_gram(self.test_gram, w)
-                         for w in self.cv.mean_weights()])
-
     def curve_rows(self) -> list[tuple]:
         val = self.cv.validation_error()
         return [(idx, lam, float(val[i]), float(self.test_errors[i]))
@@ -225,16 +218,13 @@ def fit_study(spark: SparkSession, base_dir: str, use_plan: bool = False,
     prep = prepare(spark, base_dir, train_years, test_years, rows=rows)
     grid = lambda_grid(spark, base_dir)
     folded, n_train, slots = folded_train(prep, k, seed)
-    d = len(prep.spec.base_terms())
-    size = len(prep.terms) + 1
     train_base = prep.base(folded.select(*prep.rows.columns, "fold"), ["fold"])
     test_base = prep.base(prep.rows.filter(F.col("split") == "test"),
                           [F.lit(slots).alias("fold")])
-    cells = ridge.gram_cells(train_base.unionByName(test_base), d,
-                             prep.spec.interactions)
-    grams = ridge.collect_grams(cells, size, slots + 1)
-    cv = ridge.cross_validate(grams[:slots], [lam for _, lam in grid], rcond)
-    return RidgeStudy(prep, grid, cv, grams[slots])
+    grams = ridge.fold_grams(train_base.unionByName(test_base), len(prep.spec.base_terms()),
+                             prep.spec.interactions, slots, fold_col="fold")
+    cv = ridge.cross_validate(grams, [lam for _, lam in grid], rcond)
+    return RidgeStudy(prep, grid, cv, grams.squared_errors(slots, cv.mean_weights()))
 
 
 def _frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -296,7 +286,7 @@ def distinct_levels_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicator value of every regression row and vocabulary term."""
-    prep = prepare(spark, base_dir, checkpoint=False)
+    prep = prepare(spark, base_dir)
     oh = prep.spec.onehot
     cells = F.array(*[F.struct(F.lit(n).alias("term"), e.alias("value"))
                       for n, e in zip(oh.terms(), oh.exprs())])
@@ -311,21 +301,21 @@ def _long_scaled(prep_rows: DataFrame, scaler: Scaler, columns: Sequence[str]) -
 
 def variance_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """(x - mean) / variance of each numeric column and the target, per split."""
-    rows = regression_rows(spark, base_dir)
+    rows = stored_regression_rows(spark, base_dir)
     cols = [*draft.REG_NUMERIC, draft.TARGET]
     return _long_scaled(rows, Scaler.fit(rows, cols, "variance", by="split"), cols)
 
 
 def zscore_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """(x - mean) / standard deviation of each numeric feature, per split."""
-    rows = regression_rows(spark, base_dir)
+    rows = stored_regression_rows(spark, base_dir)
     cols = draft.REG_NUMERIC
     return _long_scaled(rows, Scaler.fit(rows, cols, "zscore", by="split"), cols)
 
 
 def zscore_scale_train_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Z-scores of train and test rows with statistics of the train rows."""
-    rows = regression_rows(spark, base_dir)
+    rows = stored_regression_rows(spark, base_dir)
     cols = draft.REG_NUMERIC
     scaler = Scaler.fit(rows.filter(F.col("split") == "train"), cols, "zscore")
     return _long_scaled(rows, scaler, cols)
@@ -333,7 +323,7 @@ def zscore_scale_train_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def target_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """The target standardised on train rows, and mapped back to games."""
-    rows = regression_rows(spark, base_dir).filter(F.col("split") == "train")
+    rows = stored_regression_rows(spark, base_dir).filter(F.col("split") == "train")
     scaler = Scaler.fit(rows, [draft.TARGET], "zscore")
     return (rows.select("id", scaler.expr(draft.TARGET).alias("scaled"))
             .select("id", "scaled", scaler.inverse(draft.TARGET, F.col("scaled"))
@@ -348,7 +338,7 @@ def pairwise_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     position in a literal array, so the plan stays small whatever the
     number of pairs."""
     from cohortlab.operators.features import with_pairs
-    prep = prepare(spark, base_dir, checkpoint=False)
+    prep = prepare(spark, base_dir)
     base_terms = prep.spec.base_terms()
     d = len(base_terms)
     names = F.array(*[F.lit(n) for _, _, n in pair_terms(base_terms)])
@@ -360,12 +350,12 @@ def pairwise_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The packed design vector and scaled target of each regression row."""
-    return prepare(spark, base_dir, checkpoint=False).design()
+    return prepare(spark, base_dir).design()
 
 
 def design_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names of the design terms, in vector order."""
-    prep = prepare(spark, base_dir, checkpoint=False)
+    prep = prepare(spark, base_dir)
     return _frame(spark, list(enumerate(prep.terms)), "term_idx int, term string")
 
 
@@ -377,8 +367,7 @@ def seeded_shuffle_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_position(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position of each train row in the shuffled order."""
-    prep = prepare(spark, base_dir, checkpoint=False)
-    return positioned_train(prep).select("id", "pos")
+    return positioned_train(stored_regression_rows(spark, base_dir)).select("id", "pos")
 
 
 def kfold_assign_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -398,15 +387,16 @@ def fold_complement(spark: SparkSession, base_dir: str) -> DataFrame:
 def tail_holdout(spark: SparkSession, base_dir: str, fraction: float = 0.33) -> DataFrame:
     """Fit rows (first two thirds of the shuffled order) and validation rows."""
     from cohortlab.operators.splits import tail_holdout as holdout
-    prep = prepare(spark, base_dir)
-    n = prep.rows.filter(F.col("split") == "train").count()
-    return holdout(positioned_train(prep), n, fraction).select("id", "pos", "role")
+    rows = stored_regression_rows(spark, base_dir)
+    n = rows.filter(F.col("split") == "train").count()
+    return holdout(positioned_train(rows), n, fraction).select("id", "pos", "role")
 
 
 def random_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random train and test sets of exactly the cohorts' sizes."""
     train_years, test_years = study_years(spark, base_dir)
-    cur = draft.current_rows(spark, base_dir, draft.PREPROCESSED, ["draft_year"])
+    cur = reliable_checkpoint(
+        draft.current_rows(spark, base_dir, draft.PREPROCESSED, ["draft_year"]))
     counts = {r["_role"]: r["count"] for r in cur.select(
         F.when(draft.years_filter(train_years), "train")
         .when(draft.years_filter(test_years), "test").alias("_role"))
@@ -417,11 +407,12 @@ def random_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gram_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-product sums of the design columns and target over train rows."""
-    prep = prepare(spark, base_dir, checkpoint=False)
-    d = len(prep.spec.base_terms())
+    return _train_gram(prepare(spark, base_dir)).cells()
+
+
+def _train_gram(prep: Prepared) -> ridge.Grams:
     train = prep.base(prep.rows.filter(F.col("split") == "train"))
-    return (ridge.gram_cells(train, d, prep.spec.interactions, fold_col=None)
-            .select("i", "j", "value"))
+    return ridge.fold_grams(train, len(prep.spec.base_terms()), prep.spec.interactions)
 
 
 def ridge_fit(spark: SparkSession, base_dir: str, lam: float = FIXED_LAMBDA) -> DataFrame:
@@ -433,12 +424,7 @@ def ridge_fit(spark: SparkSession, base_dir: str, lam: float = FIXED_LAMBDA) ->
 
 
 def _fixed_weights(prep: Prepared, lam: float) -> np.ndarray:
-    d = len(prep.spec.base_terms())
-    train = prep.base(prep.rows.filter(F.col("split") == "train"))
-    gram = ridge.collect_grams(
-        ridge.gram_cells(train, d, prep.spec.interactions, fold_col=None),
-        len(prep.terms) + 1, 1)[0]
-    return ridge.ridge_solve(gram, lam, RCOND)
+    return ridge.cross_validate(_train_gram(prep), [lam], RCOND, complement=False).weights[0, 0]
 
 
 def ridge_fixed_lambda_test(spark: SparkSession, base_dir: str,

@@ -44,32 +44,27 @@ def ridge_scaling_study(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = (prep.base(folded.select(*prep.rows.columns, "fold"), ["fold"])
             .unionByName(prep.base(test, [F.lit(slots).alias("fold")]))
             .unionByName(by_train.base(test, [F.lit(slots + 1).alias("fold")])))
-    grams = ridge.collect_grams(ridge.gram_cells(rows, len(prep.spec.base_terms())),
-                                len(prep.terms) + 1, slots + 2)
+    grams = ridge.fold_grams(rows, len(prep.spec.base_terms()), folds=slots, fold_col="fold")
     n_test = prep.scaler.count("test")
 
     out = []
     for scale in ("variance", "std"):
-        def rescaled(gram: np.ndarray, of: dict) -> np.ndarray:
-            if scale == "variance":
-                return gram
-            factors = deviation_factors(prep.spec, of)
-            return gram * factors[:, None] * factors
+        def factors(of: dict) -> np.ndarray | None:
+            return deviation_factors(prep.spec, of) if scale == "std" else None
 
         def games(squares: float, n: int, of: dict) -> float | None:
             variance = of[draft.TARGET][1]
             divisor = variance if scale == "variance" else variance ** 0.5
             return float((squares / n) ** 0.5 * divisor) if n else None
 
-        cv = ridge.cross_validate(np.array([rescaled(g, train_stats) for g in grams[:slots]]),
-                                  [lam for _, lam in grid], ridge_jobs.RCOND)
+        cv = ridge.cross_validate(grams, [lam for _, lam in grid], ridge_jobs.RCOND,
+                                  factors(train_stats))
         held_out = cv.sse.sum(axis=1)
         for slot, fitted_on in ((slots, "each"), (slots + 1, "train")):
             of = stats[fitted_on]
-            gram = rescaled(grams[slot], of)
+            errors = grams.squared_errors(slot, cv.mean_weights(), factors(of))
             for i, (idx, lam) in enumerate(grid):
-                error = ridge.sse_from_gram(gram, cv.mean_weights()[i])
                 out.append((scale, fitted_on, idx, lam, games(held_out[i], n_train, train_stats),
-                            games(error, n_test, of), i == int(np.argmin(held_out))))
+                            games(errors[i], n_test, of), i == int(np.argmin(held_out))))
     return spark.createDataFrame(out, "scale string, fitted_on string, lam_idx int, lam double, "
                                       "validation_rmse double, test_rmse double, chosen boolean")
