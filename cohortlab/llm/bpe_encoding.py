@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.bpe import SPLIT_PATTERN, load_encoding, read_ranks, tokenizer_file
+from cohortlab.llm.bpe import SPLIT_PATTERN, WHOLE, load_encoding, read_ranks, tokenizer_file
 from cohortlab.session import run_folder
 from cohortlab.sources.tables import read_table
 
@@ -133,7 +135,7 @@ def encoded_words(blocks: DataFrame, ranks_file: str) -> DataFrame:
                     columns=["part", "block", "places", "lengths", "words"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, known = load_encoding(ranks_file), {}
+        encoding, known = load_encoding(ranks_file, WHOLE), {}
         for batch in batches:
             rows = []
             for r in batch.itertuples():
@@ -153,9 +155,12 @@ def encoded_words(blocks: DataFrame, ranks_file: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", result: str = "tokens binary",
+                     of_tokens: Callable[[bytes], tuple] = lambda tokens: (tokens,)) -> DataFrame:
     """(id, tokens): the token ids of every row's whole text, packed as
-    little-endian unsigned 32-bit integers."""
+    little-endian unsigned 32-bit integers. ``of_tokens`` may make other columns
+    (``result``) of them where documents are put together, so that long lists of
+    ids don't travel on."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     blocks = store_blocks(rows, os.path.join(run_folder(docs.sparkSession, "bpe"), "blocks"))
 
@@ -177,15 +182,27 @@ def encode_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
             for doc, text in zip(r.doc_ids, in_pieces(unpacked(r.numbers), unpacked(r.lengths))):
                 n = n_ids[text]
                 shift = np.repeat(start[text] - np.cumsum(n) + n, n)
-                out.append((doc, ids[shift + np.arange(len(shift))].astype("<u4").tobytes()))
-            yield pd.DataFrame(out, columns=["id", "tokens"]).astype({"id": object})
+                out.append((doc, *of_tokens(ids[shift + np.arange(len(shift))].astype("<u4").tobytes())))
+            yield pd.DataFrame(out, columns=columns).astype({"id": object})
 
-    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, {result}"
+    columns = [column.split()[0] for column in schema.split(", ")]
     documents = blocks.where("numbers IS NOT NULL").select(
         "block", F.col("ids").alias("doc_ids"), "numbers", "lengths")
     both = documents.unionByName(encoded_words(blocks, ranks_file), allowMissingColumns=True)
     return (both.repartition("block").sortWithinPartitions("block", F.col("doc_ids").isNotNull())
-            .mapInPandas(assemble, f"id {id_type}, tokens binary").withColumnRenamed("id", id_col))
+            .mapInPandas(assemble, schema).withColumnRenamed("id", id_col))
+
+
+@lru_cache(maxsize=1)
+def token_bytes(ranks_file: str) -> dict[int, bytes]:
+    return {i: token for token, i in read_ranks(ranks_file).items()}
+
+
+def decode_tokens(tokens: bytes, ranks_file: str) -> bytes:
+    """The bytes that packed token ids stand for."""
+    table = token_bytes(ranks_file)
+    return b"".join(map(table.__getitem__, np.frombuffer(tokens, "<u4").tolist()))
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str, tokens_col: str = "tokens",
@@ -193,10 +210,8 @@ def decode_documents(encoded: DataFrame, ranks_file: str, tokens_col: str = "tok
     """``encoded`` plus the bytes that its tokens stand for."""
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = {i: token for token, i in read_ranks(ranks_file).items()}
         for column in batches:
-            yield pd.Series([b"".join(map(table.__getitem__, np.frombuffer(t, "<u4").tolist()))
-                             for t in column], dtype=object)
+            yield pd.Series([decode_tokens(t, ranks_file) for t in column], dtype=object)
 
     return encoded.withColumn(bytes_col, decoded(tokens_col))
 
@@ -206,7 +221,10 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
-    both = decode_documents(encode_documents(docs, ranks), ranks)
-    return both.select("doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("tokens", 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    def digests(tokens: bytes) -> tuple[int, str, str]:
+        return (len(tokens) // 4, sha256(tokens).hexdigest(),
+                sha256(decode_tokens(tokens, ranks)).hexdigest())
+
+    return encode_documents(docs, ranks, of_tokens=digests,
+                            result="n_tokens long, ids_sha256 string, decoded_sha256 string")

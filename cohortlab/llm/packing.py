@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.llm.bpe import load_encoding, tokenizer_file
+from cohortlab.llm.bpe import encode_text, tokenizer_file
 from cohortlab.sources.tables import read_table
 
 CAPACITY = 2048
@@ -103,11 +103,10 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
     runs again gives the same ones.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(ranks_file)
         packer = Packer(TaskContext.get().partitionId() << 33, capacity)
         for batch in batches:
             for doc, text in zip(batch["id"].astype(object), batch["text"]):
-                ids = encoding.encode_ordinary(text or "")
+                ids = encode_text(text or "", ranks_file)
                 ids.append(end_token)
                 packer.add(doc, np.array(ids, "<u4"))
             yield packer.taken()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cohortlab.llm import bpe_encoding
-from cohortlab.llm.bpe import load_encoding, tokenizer_file
+from cohortlab.llm.bpe import encode_text, load_encoding, tokenizer_file
 
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 
@@ -35,5 +35,20 @@ def test_odd_rows(documents):
     assert sorted(found, key=repr) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n\t", "\u3000"])
+def test_long_white_space_is_split_like_short(space):
+    for text in (f"a{space * 20_000}b c", f"{space * 20_000}", f"{space * 12_000}, 's{space * 9999}\nx"):
+        assert encode_text(text, RANKS) == load_encoding(RANKS).encode_ordinary(text)
+
+
+def test_millions_of_white_space_characters(documents):
+    rows = [(1, "a" + " " * 2_000_000 + "b"), (2, "\n" * 2_000_000), (3, "short")]
+    encoded = bpe_encoding.encode_documents(documents(rows), RANKS)
+    for r in bpe_encoding.decode_documents(encoded, RANKS).collect():
+        text = dict(rows)[r.doc_id]
+        assert bytes(r.decoded).decode() == text
+        assert np.frombuffer(r.tokens, "<u4").tolist() == encode_text(text, RANKS)
+
+
 def test_empty_table(documents):
     assert bpe_encoding.encode_documents(documents([]), RANKS).count() == 0

@@ -8,13 +8,14 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from cohortlab.llm import packing
-from cohortlab.llm.bpe import tokenizer_file
+from cohortlab.llm.bpe import encode_text, tokenizer_file
 
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 def check(pieces, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(RANKS), "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True  # their strings are ordinary text
     tokens = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in rows}
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -40,13 +41,21 @@ def test_whole_table(spark, small_dir, sample):
 
 
 def test_odd_rows(documents):
-    rows = [(1, None), (2, ""), (3, "one"), (4, "word " * 40000), (5, "<|endoftext|"), (6, "é\x00")]
+    rows = [(1, None), (2, ""), (3, "one"), (4, "word " * 40000), (5, "<|endoftext|>"), (6, "é\x00")]
     check(packing.pack_documents(documents(rows), RANKS).collect(), rows)
     twice = packing.pack_documents(documents([(1, "same"), (1, "same")]), RANKS).collect()
     assert [p.start for p in twice].count(0) == 2
     assert packing.pack_documents(documents([]), RANKS).count() == 0
 
 
+def test_millions_of_white_space_characters(documents):
+    rows = [(1, "a" + " " * 2_000_000 + "b"), (2, "\n" * 2_000_000)]
+    pieces = packing.pack_documents(documents(rows), RANKS).collect()
+    totals = {p.doc_id: p.doc_tokens for p in pieces}
+    assert totals == {i: len(encode_text(t, RANKS)) + 1 for i, t in rows}
+    assert sum(p.length for p in pieces) == sum(totals.values())
+
+
 def test_cuts_use_whole_document():
     for n in range(1, 5000):
         pieces = list(packing.cuts(n))
