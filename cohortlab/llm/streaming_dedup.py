@@ -24,6 +24,8 @@ from cohortlab.session import run_folder
 from cohortlab.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: Memory of all state stores of an executor together; the rest is on disk.
+STATE_MEMORY_MB = "256"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -59,6 +61,9 @@ def run_stream(spark: SparkSession, arrivals_dir: str, work_dir: str,
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Many small stores would otherwise reserve far more disk than they fill.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # The stores of an executor share one bound, however many it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", STATE_MEMORY_MB)
     schema = spark.read.parquet(arrivals_dir).schema
     updates = os.path.join(work_dir, "updates")
 
@@ -99,9 +104,13 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     else:
         groups = run_stream(spark, arrivals_dir, work_dir, files_per_batch)
 
+    # Stored, so that Spark knows its size and, if it can, sends it to the texts
+    # instead of moving them.
+    hits_dir = os.path.join(work_dir, "hits")
+    groups.where("group_size > 1").select("digest").write.parquet(hits_dir)
     keyed = texts.withColumn("digest", digest(F.col("bytes")))
     compared_dir = os.path.join(work_dir, "collisions")
-    (keyed.groupBy("digest").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high"))
+    (keyed.join(spark.read.parquet(hits_dir), "digest", "left_semi").groupBy("digest").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high"))
      .where(F.col("low") != F.col("high")).select("digest").write.parquet(compared_dir))
     collisions = spark.read.parquet(compared_dir)
 
