@@ -24,6 +24,8 @@ from cohortlab.session import run_folder
 from cohortlab.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: At most so many digests (about 100 bytes each) are sent to every executor.
+MAX_SENT_DIGESTS = 500_000
 #: Memory of all state stores of an executor together; the rest is on disk.
 STATE_MEMORY_MB = "256"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -104,13 +106,15 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     else:
         groups = run_stream(spark, arrivals_dir, work_dir, files_per_batch)
 
-    # Stored, so that Spark knows its size and, if it can, sends it to the texts
-    # instead of moving them.
+    # Up to a checked number, the digests go to the texts, which then stay in place.
     hits_dir = os.path.join(work_dir, "hits")
     groups.where("group_size > 1").select("digest").write.parquet(hits_dir)
+    hits = spark.read.parquet(hits_dir)
+    if hits.count() <= MAX_SENT_DIGESTS:
+        hits = F.broadcast(hits)
     keyed = texts.withColumn("digest", digest(F.col("bytes")))
     compared_dir = os.path.join(work_dir, "collisions")
-    (keyed.join(spark.read.parquet(hits_dir), "digest", "left_semi").groupBy("digest").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high"))
+    (keyed.join(hits, "digest", "left_semi").groupBy("digest").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high"))
      .where(F.col("low") != F.col("high")).select("digest").write.parquet(compared_dir))
     collisions = spark.read.parquet(compared_dir)
 
