@@ -35,6 +35,7 @@ from cohortlab.operators.features import (DesignSpec, OneHot, Scaler,
                                           distinct_levels, pair_terms)
 from cohortlab.operators.metrics import (batched_sse, evaluate_metric,
                                          squared_error_summary)
+from cohortlab.operators.ridge_steps import fit_in_steps
 from cohortlab.operators.splits import (fold_complement as complement_rows,
                                         fold_layout, hex_prefix_bucket, kfold_assign,
                                         plan_years, random_split as split_randomly,
@@ -49,6 +50,7 @@ FOLDS = 10
 RCOND = 1e-15
 FIXED_LAMBDA = 1.0
 TOP_K = 5
+STEP_TOLERANCE = 1e-6
 
 ERROR_CURVE_SCHEMA = T.StructType([
     T.StructField("lam_idx", T.IntegerType()),
@@ -424,7 +426,15 @@ def ridge_fit(spark: SparkSession, base_dir: str, lam: float = FIXED_LAMBDA) ->
 
 
 def _fixed_weights(prep: Prepared, lam: float) -> np.ndarray:
-    return ridge.cross_validate(_train_gram(prep), [lam], RCOND, complement=False).weights[0, 0]
+    """Weights at one penalty: from the Gram matrix, or in steps over the stored rows
+    where there are too many terms for a matrix."""
+    if len(prep.terms) < ridge.MAX_TERMS:
+        return ridge.cross_validate(_train_gram(prep), [lam], RCOND, complement=False).weights[0, 0]
+    train = reliable_checkpoint(prep.base(prep.rows.filter(F.col("split") == "train")))
+    fit = fit_in_steps(train, len(prep.spec.base_terms()), lam, prep.spec.interactions, STEP_TOLERANCE)
+    if fit.residual > STEP_TOLERANCE:
+        raise RuntimeError(f"no fit after {fit.steps} steps; {fit.residual:.1e} is left")
+    return fit.weights
 
 
 def ridge_fixed_lambda_test(spark: SparkSession, base_dir: str,

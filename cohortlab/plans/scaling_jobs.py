@@ -1,4 +1,4 @@
-"""The ridge study repeated under each choice of scaling.
+"""The ridge study repeated under each choice of scaling, and year after year.
 
 Features and target are divided by their variance or their standard deviation,
 and test rows are scaled by their own statistics or by those of the train rows.
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators import ridge
 from cohortlab.operators.features import DesignSpec, Scaler, pair_terms
 from cohortlab.plans import draft, ridge_jobs
+from cohortlab.session import reliable_checkpoint
+from cohortlab.sources.tables import read_table
 
 
 def deviation_factors(spec: DesignSpec, stats: dict) -> np.ndarray:
@@ -68,3 +70,43 @@ def ridge_scaling_study(spark: SparkSession, base_dir: str) -> DataFrame:
                             games(errors[i], n_test, of), i == int(np.argmin(held_out))))
     return spark.createDataFrame(out, "scale string, fitted_on string, lam_idx int, lam double, "
                                       "validation_rmse double, test_rmse double, chosen boolean")
+
+
+def ridge_rolling_backtest(spark: SparkSession, base_dir: str, classes: int = 3) -> DataFrame:
+    """The ridge study moved along the draft years: for each year that follows
+    ``classes`` others, the penalty chosen on those, its errors in games, and the
+    error of always predicting their mean. Everything is scaled by standard
+    deviations of the train rows, so no year's outcome reaches its own model.
+
+    The players' current rows are found once for all years."""
+    years = [r[0] for r in read_table(spark, base_dir, draft.PREPROCESSED, ["draft_year"])
+             .distinct().collect()]
+    rows = reliable_checkpoint(ridge_jobs.regression_rows(spark, base_dir, years, []))
+    seen = {r[0] for r in rows.select("draft_year").distinct().collect()}
+    grid = ridge_jobs.lambda_grid(spark, base_dir)
+    out = []
+    for year in sorted(y for y in seen if seen.issuperset(range(y - classes, y))):
+        prep = ridge_jobs.prepare(spark, base_dir, rows=rows.filter(
+            F.col("draft_year").between(year - classes, year)).withColumn(
+            "split", F.when(F.col("draft_year") == year, "test").otherwise("train")))
+        stats, of_test = prep.scaler.stats["train"], prep.scaler.stats["test"][draft.TARGET]
+        n_test = prep.scaler.count("test")
+        prep = replace(prep, scaler=replace(prep.scaler, by=None, stats={None: stats}))
+        folded, n_train, slots = ridge_jobs.folded_train(prep)
+        grams = ridge.fold_grams(
+            prep.base(folded.select(*prep.rows.columns, "fold"), ["fold"]).unionByName(
+                prep.base(prep.rows.filter(F.col("split") == "test"), [F.lit(slots).alias("fold")])),
+            len(prep.spec.base_terms()), folds=slots, fold_col="fold")
+        factors = deviation_factors(prep.spec, stats)
+        cv = ridge.cross_validate(grams, [lam for _, lam in grid], ridge_jobs.RCOND, factors)
+        held_out = cv.sse.sum(axis=1)
+        best = int(np.argmin(held_out))
+        error = grams.squared_errors(slots, cv.mean_weights()[[best]], factors)[0]
+        mean, variance = stats[draft.TARGET]
+        out.append((year, n_train, n_test, *grid[best],
+                    float((held_out[best] / n_train * variance) ** 0.5),
+                    float((error / n_test * variance) ** 0.5),
+                    float((of_test[1] + (of_test[0] - mean) ** 2) ** 0.5)))
+    return spark.createDataFrame(out, "draft_year int, n_train bigint, n_test bigint, lam_idx int, "
+                                      "lam double, validation_rmse double, test_rmse double, "
+                                      "baseline_rmse double")
