@@ -64,12 +64,14 @@ def search_tile(queries: pd.DataFrame, found_among: pd.DataFrame, k: int) -> Ite
     (qi, qs, ql), (ci, cs, cl) = rounded(q), rounded(c)
     c_norm = (ci.astype("f8") ** 2).sum(axis=1) * cs ** 2
     q_norm = (qi.astype("f8") ** 2).sum(axis=1) * qs ** 2
+    # Subtracting squares of long, nearly equal vectors loses up to half the digits.
+    rounding = 4 * np.sqrt(np.finfo("f8").eps * q.shape[1])
     for n in range(len(q)):
         if n % STRIP == 0:
             products = integer_products(qi[n:n + STRIP], ci)
         near = q_norm[n] + c_norm - 2 * qs[n] * cs * products[n % STRIP]
         near = np.sqrt(np.maximum(near, 0))
-        error = ql[n] + cl + 1e-7 * (1 + near)
+        error = ql[n] + cl + rounding * (np.sqrt(q_norm[n]) + np.sqrt(c_norm))
         other = ids != queries["vec_id"].iat[n]
         upper = np.where(other, near + error, np.inf)
         limit = np.partition(upper, k - 1)[k - 1] if len(upper) > k else np.inf

@@ -46,3 +46,14 @@ def test_odd_rows(spark):
         (1, 1, 0.0), (2, 2, 0.0), (3, 11, 1.0)]
     assert vector_search.nearest(table.where("vec_id = 10"), table).count() == 0
     assert vector_search.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_long_and_nearly_equal_vectors(spark, seed):
+    """Neighbours differ in digits that the squares of the lengths don't have."""
+    rng = np.random.default_rng(seed)
+    centre = rng.normal(size=16) * 1e6
+    rows = [(i, (centre + rng.normal(size=16) * 10.0 ** -rng.integers(0, 6)).tolist()) for i in range(80)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(map(tuple, vector_search.nearest(table.where("vec_id % 10 = 0"), table, 5).collect()))
+    assert [r[:3] for r in found] == [r[:3] for r in brute_force([r for r in rows if r[0] % 10 == 0], rows, 5)]
