@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import naive_bayes as nb
 from cohortlab.operators import quality
+from cohortlab.operators.history import SPAN, version_history
 from cohortlab.operators.versions import version_audit as audit
 from cohortlab.plans import draft, sql_text
 from cohortlab.session import fingerprint, run_folder
@@ -42,6 +43,18 @@ def current_player_versions(spark: SparkSession, base_dir: str,
     return current.join(versions, draft.KEY).select(*MERGED_COLUMNS)
 
 
+def player_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every player of draft_preprocessed with its time span, so that
+    past training runs can be repeated. The written table keeps all source columns:
+    ``operators.history.as_of`` gives the players as they stood at a moment, and
+    ``with_loads`` adds later loads."""
+    out_dir = out_dir or run_folder(spark, "player_history")
+    history = write_parquet(version_history(read_table(spark, base_dir, draft.PREPROCESSED),
+                                            draft.KEY, draft.LOADED_AT),
+                            os.path.join(out_dir, "history"))
+    return history.select(draft.KEY, *SPAN, draft.TARGET, draft.LABEL)
+
+
 def version_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Players stored more than once in either draft table."""
     parts = []
@@ -144,6 +157,15 @@ def nightly_draft_refresh(spark: SparkSession, base_dir: str,
 
 # -- reference SQL ------------------------------------------------------------
 
+# Every version of every player and the time span in which it was current.
+PLAYER_HISTORY_SQL = """WITH v AS (
+  SELECT id, loaded_at, any_value(sum_7yr_gp) AS sum_7yr_gp,
+         any_value(gp_greater_than_0) AS gp_greater_than_0
+  FROM draft_preprocessed GROUP BY id, loaded_at)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, loaded_at AS valid_from,
+       lead(loaded_at) OVER w AS valid_to, lead(loaded_at) OVER w IS NULL AS is_current,
+       sum_7yr_gp, gp_greater_than_0
+FROM v WINDOW w AS (PARTITION BY id ORDER BY loaded_at)"""
 # One current row per player of draft_preprocessed, with its version count.
 CURRENT_PLAYER_VERSIONS_SQL = f"""WITH cur AS ({sql_text.current('draft_preprocessed')}),
 v AS (SELECT id, count(DISTINCT loaded_at) AS versions FROM draft_preprocessed GROUP BY id)
