@@ -27,9 +27,9 @@ WINDOW = 24
 #: classes lose about one in a hundred random strings of ``WINDOW`` characters, from 36
 #: symbols in lower case and from the 32 of base32 in upper case.
 CLASSES = {
-    "random_hex": (r"[0-9A-Fa-f]{24,}", "0123456789abcdef", 3.0),
     "random_text": (r"[A-Za-z0-9+/_-]{24,}",
                     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 4.0),
+    "random_hex": (r"[0-9A-Fa-f]{24,}", "0123456789abcdef", 3.0),
     "random_lower": (r"[a-z0-9]{24,}", "abcdefghijklmnopqrstuvwxyz0123456789", 3.6),
     "random_upper": (r"[A-Z0-9]{24,}", "abcdefghijklmnopqrstuvwxyz0123456789", 3.5),
 }
@@ -38,7 +38,50 @@ CLASSES = {
 HARMLESS_PART = (r"(?i)(?<![^/_-])[^/_-]*(?:example|sample|placeholder|changeme|x{6,}|0{8,}|"
                  r"12345678|abcdefgh)[^/_-]*")
 UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
-SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
+#: What is left of a random-looking string beside a known span counts as secret if
+#: letters and digits mix in it or no separator stands between; plain words there, such
+#: as a file name's, don't.
+MIXED = r"[0-9][^/_-]*[A-Za-z]|[A-Za-z][^/_-]*[0-9]|^[^/_-]+$"
+SPAN = "struct<start:int,order:int,kind:string,end:int>"
+BLOCK = 64
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def gathered(items: Column, element: str, start: dict[str, Column], step) -> Column:
+    """Fold over ``items`` and gather what the steps give, as one array a block.
+
+    ``step(state, item)`` returns the next values of the fields in ``start``, an
+    element of type ``element`` and whether to keep it. Every step of a fold copies
+    its state, so a first pass finds the fields at the start of each block of
+    ``BLOCK`` items, and the second gathers block by block.
+    """
+    none = F.array().cast(f"array<{element}>")
+
+    def fields(state: Column, item: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in step(state, item)[0].items()])
+
+    def add(state: Column, item: Column) -> Column:
+        _, new, wanted = step(state["now"], item)
+        out = F.when(wanted, F.concat(state["out"], F.array(new.cast(element)))).otherwise(state["out"])
+        return F.struct(fields(state["now"], item).alias("now"), out.alias("out"))
+
+    def gather(blocks: Column) -> Column:
+        first = F.array(F.struct(*[value.alias(name) for name, value in start.items()]))
+        starts = F.aggregate(blocks, first, lambda past, block: F.concat(past, F.array(
+            F.aggregate(block, F.element_at(past, -1), fields))))
+        # The state after the last block has no block beside it.
+        return F.filter(F.transform(
+            F.arrays_zip(blocks.alias("block"), starts.alias("start")),
+            lambda b: F.aggregate(b["block"], F.struct(b["start"].alias("now"), none.alias("out")),
+                                  add, lambda state: state["out"])), lambda out: F.size(out) > 0)
+
+    return bound(bound(items, lambda all_items: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(BLOCK)),
+        lambda i: F.slice(all_items, i, BLOCK))), gather)
 
 
 def spans_of(text: Column, pattern: str, kind: str, order: int, accepted=None) -> Column:
@@ -50,19 +93,15 @@ def spans_of(text: Column, pattern: str, kind: str, order: int, accepted=None) -
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("between"),
                          F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"))
 
-    def add(state: Column, part: Column) -> Column:
+    def step(state: Column, part: Column):
         start = state["at"] + F.length(part["between"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         wanted = part["match"].isNotNull()
         if accepted is not None:
             wanted = wanted & accepted(part["match"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"),
-                        F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(wanted, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+        return {"at": end}, F.struct(start, F.lit(order), F.lit(kind), end), wanted
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(parts, start, add, lambda state: state["spans"])
+    return F.flatten(gathered(parts, SPAN, {"at": F.lit(0)}, step))
 
 
 def window_entropy(string: Column, symbols: str, window: int = WINDOW) -> Column:
@@ -99,21 +138,53 @@ def window_entropy(string: Column, symbols: str, window: int = WINDOW) -> Column
                        lambda state: state["most"])
 
 
-def outermost(spans: Column) -> Column:
-    """The sorted ``spans`` without those that lie within one before them."""
-    def add(state: Column, span: Column) -> Column:
-        return F.struct(F.greatest(state["reach"], span["end"]).alias("reach"),
-                        F.when(span["end"] > state["reach"], F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+def beside_known(text: Column, known: Column, random: Column) -> Column:
+    """The ``random`` spans without what ``known`` spans cover.
 
-    start = F.struct(F.lit(0).alias("reach"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(spans, start, add, lambda state: state["spans"])
+    One pass over all spans by start. A random string is held back until the next
+    one: a known span cuts off what stands before it, and random strings that
+    overlap count as one, named after the first.
+    """
+    def item(span: Column, is_random: bool) -> Column:
+        return F.struct(span["start"], span["order"], span["kind"], span["end"],
+                        F.lit(is_random).alias("random"))
+
+    last = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(0).alias("order"), F.lit("").alias("kind"),
+                    F.lit(2**31 - 1).alias("end"), F.lit(True).alias("random"))
+    items = F.concat(F.array_sort(F.concat(F.transform(known, lambda s: item(s, False)),
+                                           F.transform(random, lambda s: item(s, True)))), F.array(last))
+
+    def step(state: Column, span: Column):
+        held_on = span["random"] & (span["start"] < state["to"])
+        begins = span["random"] & ~held_on
+        known_to = F.when(span["random"], state["known_to"]).otherwise(
+            F.greatest(state["known_to"], span["end"]))
+        to = F.least(state["to"], span["start"])
+        fields = {
+            "known_to": known_to,
+            "from": F.when(begins, F.greatest(span["start"], state["known_to"]))
+                     .when(held_on, state["from"]).otherwise(F.greatest(state["from"], span["end"])),
+            "to": F.when(begins, span["end"]).when(held_on, F.greatest(state["to"], span["end"]))
+                   .otherwise(state["to"]),
+            "cut": F.when(begins, span["start"] < state["known_to"]).when(held_on, state["cut"])
+                    .otherwise(state["cut"] | (span["start"] < state["to"])),
+            "order": F.when(begins, span["order"]).otherwise(state["order"]),
+            "kind": F.when(begins, span["kind"]).otherwise(state["kind"])}
+        cut = state["cut"] | (~span["random"] & (span["start"] < state["to"]))
+        part = F.substring(text, state["from"] + 1, to - state["from"])
+        wanted = ~held_on & (state["from"] < to) & F.when(cut, part.rlike(MIXED)).otherwise(True)
+        return fields, F.struct(state["from"], state["order"], state["kind"], to), wanted
+
+    start = {"known_to": F.lit(0), "from": F.lit(0), "to": F.lit(0), "cut": F.lit(False),
+             "order": F.lit(0), "kind": F.lit("")}
+    return F.flatten(gathered(items, SPAN, start, step))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` plus two arrays of spans (start, order, kind, end), each sorted:
     ``known_spans`` of fixed forms and ``secret_spans`` with the random-looking
-    strings too, as far as no known span overlaps them."""
+    strings too, without the parts that known spans cover. Columns of ``docs`` with
+    these names are replaced."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = F.array_sort(F.concat(
         spans_of(text, ASSIGNMENT, "assign", 0,
@@ -133,11 +204,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     more = F.concat(*[spans_of(text, pattern, kind, 3 + i, random_looking(symbols, least))
                       for i, (kind, (pattern, symbols, least)) in enumerate(CLASSES.items())])
-    found = docs.withColumns({"known_spans": known, "random_spans": more})
-    apart = F.filter("random_spans", lambda r: ~F.exists(
-        "known_spans", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    found = docs.withColumn("known_spans", known)
     return found.withColumn("secret_spans", F.array_sort(F.concat(
-        "known_spans", outermost(F.array_sort(apart))))).drop("random_spans")
+        "known_spans", beside_known(text, F.col("known_spans"), more))))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
@@ -145,16 +214,23 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]"
     and no other column changes. A null text stays null."""
     rows = find_secrets(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
 
-    def cut(state: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        apart = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(apart, F.concat(state["out"], between, F.lit(mask)))
-                        .otherwise(state["out"]).alias("out"))
+    def gap(state: Column, span: Column):
+        return ({"at": F.greatest(state["at"], span["end"])},
+                F.struct(F.greatest(state["at"], F.lit(0)), span["start"]), span["start"] > state["at"])
+
+    # The texts between secrets; one past the end closes the last. Secrets that touch
+    # share a mask. Each block is cut out of the text once, then its gaps out of the block.
+    end = F.length("text") + 1
+    spans = F.concat("secret_spans", F.array(F.struct(end, F.lit(9), F.lit(""), end).cast(SPAN)))
+    blocks = gathered(spans, "struct<start:int,end:int>", {"at": F.lit(-1)}, gap)
+
+    def cut(block: Column) -> Column:
+        first, last = block[0]["start"], F.element_at(block, -1)["end"]
+        part = F.array(F.substring(F.col("text"), first + 1, last - first))
+        return F.flatten(F.transform(part, lambda t: F.transform(
+            block, lambda g: F.substring(t, g["start"] - first + 1, g["end"] - g["start"]))))
 
-    masked = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-                         cut, lambda s: F.concat(s["out"], F.substring(
-                             F.col("text"), s["at"] + 1, F.length("text"))))
+    masked = F.array_join(F.flatten(F.transform(blocks, cut)), mask)
     text = F.when(F.size("secret_spans") > 0, masked).otherwise(F.col("text"))
     return rows.select(F.col("row").withField(text_col, text).alias("row")).select("row.*")
 
