@@ -46,10 +46,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def with_secrets_masked(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, secrets in their texts masked and n_chars counted anew."""
-    masked = mask_secrets(docs.withColumn("_before", F.col("text")))
-    changed = ~F.col("text").eqNullSafe(F.col("_before"))
-    return masked.withColumn("n_chars", F.when(changed, F.length("text").cast("long"))
-                             .otherwise(F.col("n_chars"))).select(docs.columns)
+    masked = mask_secrets(docs.select(F.struct("*").alias("before"), "text"))
+    changed = ~F.col("text").eqNullSafe(F.col("before.text"))
+    n_chars = F.when(changed, F.length("text").cast("long")).otherwise(F.col("before.n_chars"))
+    return masked.select(F.col("before").withField("text", F.col("text"))
+                         .withField("n_chars", n_chars).alias("after")).select("after.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
