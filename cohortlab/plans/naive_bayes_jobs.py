@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import gaussian_log_density, nan_to_null
-from cohortlab.operators import naive_bayes as nb
+from cohortlab.operators import level_join, naive_bayes as nb
 from cohortlab.operators.metrics import ranking_auc
 from cohortlab.operators.splits import class_filter, plan_years
 from cohortlab.operators.stats import moments, moments_with_total
@@ -432,8 +432,8 @@ def naive_bayes_model_roundtrip(spark: SparkSession, base_dir: str,
         os.path.join(out_dir, "study_rows"))
     stored = write_parquet(nb.fit(train, draft.LABEL, numeric, categorical),
                            os.path.join(out_dir, "model"))
-    loaded = nb.NaiveBayesModel.from_table(stored, draft.POSITIVE, draft.NEGATIVE)
-    return loaded.transform(test, ["id"])
+    return level_join.score(test, stored, numeric, categorical, ["id"], draft.POSITIVE,
+                            draft.NEGATIVE)
 
 
 def naive_bayes_leave_one_year_out(spark: SparkSession, base_dir: str) -> DataFrame:
