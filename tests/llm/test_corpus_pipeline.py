@@ -45,3 +45,12 @@ def test_empty_tables(spark, scratch):
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_masking_leaves_other_columns_alone(spark, documents):
+    """Names that the stage uses itself may stand in the table."""
+    docs = documents([(1, "token=abcdefgh"), (2, None)]).selectExpr(
+        "*", "7L AS n_chars", "1 AS before", "2 AS known_spans")
+    masked = corpus_pipeline.with_secrets_masked(spark, docs, "")
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect())) == [(1, "[secret]", "en", 8, 1, 2), (2, None, "en", 7, 1, 2)]
