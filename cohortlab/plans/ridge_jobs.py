@@ -335,19 +335,14 @@ def target_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 def pairwise_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product of every pair of base terms of each regression row.
 
-    The products come from one higher-order expression over the base array
-    and are exploded with their position; the term name is looked up by
-    position in a literal array, so the plan stays small whatever the
-    number of pairs."""
-    from cohortlab.operators.features import with_pairs
+    Each row meets a constant list of the pairs, which gives both places in the base
+    array and the name, so a product is computed only as its output row is written."""
     prep = prepare(spark, base_dir)
-    base_terms = prep.spec.base_terms()
-    d = len(base_terms)
-    names = F.array(*[F.lit(n) for _, _, n in pair_terms(base_terms)])
-    staged = prep.base()
-    products = F.slice(with_pairs(F.col("_base"), d), d + 1, d * (d - 1) // 2)
-    return (staged.select("id", F.posexplode(products).alias("_k", "value"))
-            .select("id", F.element_at(names, F.col("_k") + 1).alias("term"), "value"))
+    pairs = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j"), F.lit(n).alias("term"))
+                      for i, j, n in pair_terms(prep.spec.base_terms())])
+    return (prep.base().select("id", "_base", F.inline(pairs))
+            .select("id", "term", (F.get("_base", F.col("_i")) * F.get("_base", F.col("_j")))
+                    .alias("value")))
 
 
 def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
