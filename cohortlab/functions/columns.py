@@ -7,7 +7,7 @@ code generation and never call back into Python.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,14 +57,6 @@ def threshold_label(score: str | Column, positive: str = "yes",
             .otherwise(F.lit(negative)))
 
 
-def dot(x: str | Column, w: Sequence[float] | Column) -> Column:
-    """Dot product of an array column with a weight vector."""
-    wc = (w if isinstance(w, Column)
-          else F.array(*[F.lit(float(v)) for v in w]))
-    return F.aggregate(F.zip_with(col_of(x), wc, lambda a, b: a * b),
-                       F.lit(0.0), lambda acc, v: acc + v)
-
-
 def shuffle_key(seed: int, key: str | Column) -> Column:
     """Lower-case hex MD5 of ``'<seed>:<key>'``.
 

@@ -29,20 +29,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.operators.block_sums import BLOCK, Vectors, block_sums, lists_of
-from cohortlab.operators.features import pair_terms
 from cohortlab.session import reliable_checkpoint
 
 MAX_TERMS = 4_000
-
-
-def _expand(base: np.ndarray, pairs: np.ndarray | None) -> np.ndarray:
-    """[1, base, products of the pairs] for a block of rows."""
-    ones = np.ones((base.shape[0], 1))
-    if pairs is None:
-        return np.hstack([ones, base])
-    return np.hstack([ones, base, base[:, pairs[:, 0]] * base[:, pairs[:, 1]]])
+# Rows whose design is made at once: few enough to stay in a core's cache.
+CHUNK = 1024
 
 
 def list_matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -51,6 +45,40 @@ def list_matrix(column: pa.Array, width: int) -> np.ndarray:
     return values.reshape(-1, width).astype(np.float64, copy=False)
 
 
+def _design(base: np.ndarray, interactions: bool, more: int = 0) -> np.ndarray:
+    """The design of a few rows, one term a line: 1, the base terms, the products of
+    their pairs in ``pair_terms`` order, and ``more`` lines to be filled."""
+    d = base.shape[1]
+    out = np.empty((1 + d + (d * (d - 1) // 2 if interactions else 0) + more, len(base)))
+    out[0] = 1.0
+    out[1:d + 1] = base.T
+    at = d + 1
+    for i in range(d - 1 if interactions else 0):
+        np.multiply(out[i + 1], out[i + 2:d + 1], out=out[at:at + d - 1 - i])
+        at += d - 1 - i
+    return out
+
+
+def predict(df: DataFrame, weights: np.ndarray, d: int, keep: Sequence[str],
+            interactions: bool = True, base_col: str = "_base",
+            out_col: str = "prediction") -> DataFrame:
+    """``(*keep, out_col)``: the weighted sum of each row's design terms, made from its
+    ``d`` base terms inside the task. Null where a base term is missing."""
+
+    def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in it:
+            base = list_matrix(batch.column(len(keep)), d)
+            found = np.concatenate([np.empty(0), *(
+                weights @ _design(base[at:at + CHUNK], interactions)
+                for at in range(0, len(base), CHUNK))])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:len(keep)], pa.array(found, pa.float64(), mask=np.isnan(found))],
+                names=[*keep, out_col])
+
+    schema = df.select(*keep).schema.add(out_col, T.DoubleType())
+    return df.select(*keep, base_col).mapInArrow(batches, schema)
+
+
 @dataclass(frozen=True)
 class Grams:
     """Gram matrices by fold, each the upper triangle of a matrix of ``size`` rows.
@@ -121,8 +149,6 @@ def fold_grams(df: DataFrame, d: int, interactions: bool = True, folds: int = 1,
     if p + 1 > MAX_TERMS:
         raise ValueError(f"{p} design terms exceed {MAX_TERMS}; the Gram matrix "
                          "grows with the square of the term count")
-    pairs = (np.array([(i, j) for i, j, _ in pair_terms(["x"] * d)], dtype=np.int64)
-             if interactions and d > 1 else None)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Vectors:
         grams: Vectors = {}
@@ -133,11 +159,15 @@ def fold_grams(df: DataFrame, d: int, interactions: bool = True, folds: int = 1,
             t = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
             fold = (batch.column(2).to_numpy(zero_copy_only=False)
                     if fold_col else np.zeros(batch.num_rows, dtype=np.int64))
-            z = np.hstack([_expand(base, pairs), t[:, None]])
-            for f in np.unique(fold):
-                zf = z[fold == f]
-                g = grams.setdefault(int(f), np.zeros((p + 1, p + 1)))
-                g += zf.T @ zf
+            for at in range(0, len(t), CHUNK):
+                rows = slice(at, at + CHUNK)
+                z = _design(base[rows], interactions, more=1)
+                z[-1] = t[rows]
+                found = np.unique(fold[rows])
+                for f in found:
+                    zf = z if len(found) == 1 else z[:, fold[rows] == f]
+                    g = grams.setdefault(int(f), np.zeros((p + 1, p + 1)))
+                    g += zf @ zf.T
         return {f: g[np.triu_indices(p + 1)] for f, g in grams.items()}
 
     def with_complements(block: Vectors) -> Vectors:

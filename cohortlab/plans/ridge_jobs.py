@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.columns import nan_to_null, dot, first_present, is_missing, shuffle_key
+from cohortlab.functions.columns import nan_to_null, first_present, is_missing, shuffle_key
 from cohortlab.operators import ridge
 from cohortlab.operators.features import (DesignSpec, OneHot, Scaler,
                                           distinct_levels, pair_terms)
@@ -437,8 +437,9 @@ def ridge_fixed_lambda_test(spark: SparkSession, base_dir: str,
     """Squared error on the test year of ridge fitted on all train rows."""
     prep = prepare(spark, base_dir)
     w = _fixed_weights(prep, lam)
-    test = prep.design(prep.rows.filter(F.col("split") == "test"))
-    scored = test.select((F.col("t") - dot("x", list(w))).alias("r"))
+    test = prep.base(prep.rows.filter(F.col("split") == "test"))
+    scored = (ridge.predict(test, w, len(prep.spec.base_terms()), ["t"], prep.spec.interactions)
+              .select((F.col("t") - F.col("prediction")).alias("r")))
     return scored.agg(F.count(F.lit(1)).alias("n"),
                       F.sum(F.col("r") * F.col("r")).alias("sse")).select(
         "n", "sse", F.when(F.col("n") > 0, F.col("sse") / F.col("n")).alias("mse"))
@@ -516,9 +517,10 @@ def top_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _predictions(st: RidgeStudy) -> DataFrame:
-    test = st.prep.design(st.prep.rows.filter(F.col("split") == "test"))
-    w = list(st.chosen_weights("validation"))
-    return test.select("id", dot("x", w).alias("prediction"), "t")
+    test = st.prep.base(st.prep.rows.filter(F.col("split") == "test"))
+    return (ridge.predict(test, st.chosen_weights("validation"), len(st.prep.spec.base_terms()),
+                          ["id", "t"], st.prep.spec.interactions)
+            .select("id", "prediction", "t"))
 
 
 def linear_predict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -619,9 +621,9 @@ def ridge_score_pool(spark: SparkSession, base_dir: str,
     pool = pool.withColumns({c: F.coalesce(nan_to_null(c), F.lit(train_stats[c][0]))
                              for c in draft.REG_NUMERIC})
     spec = st.prep.spec
-    design = spec.design(pool, scaler, ["prospect_id"])
-    w = list(st.chosen_weights("validation"))
-    pred = design.select("prospect_id", dot("x", w).alias("predicted_scaled"))
+    base = pool.select("prospect_id", spec.base_vector(scaler).alias("_base"))
+    pred = ridge.predict(base, st.chosen_weights("validation"), len(spec.base_terms()),
+                         ["prospect_id"], spec.interactions, out_col="predicted_scaled")
     out = pred.select("prospect_id", "predicted_scaled",
                       scaler.inverse(draft.TARGET, F.col("predicted_scaled"))
                       .alias("predicted_gp"))
