@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ from cohortlab.operators.block_sums import BLOCK, Vectors, block_sums, lists_of
 from cohortlab.session import reliable_checkpoint
 
 MAX_TERMS = 4_000
+# Numbers in the matrices that a task keeps by indicators before it adds them up.
+MAX_CELLS = 16_000_000
 # Rows whose design is made at once: few enough to stay in a core's cache.
 CHUNK = 1024
 
@@ -59,6 +62,26 @@ def _design(base: np.ndarray, interactions: bool, more: int = 0) -> np.ndarray:
     return out
 
 
+def _numeric_parts(d: int, levels: int, interactions: bool) -> np.ndarray:
+    """For each design term of ``d`` base terms, and last the target: where the design
+    of the base terms before the last ``levels`` has the same term without those."""
+    numeric = d - levels
+    single = [i + 1 if i < numeric else 0 for i in range(d)]
+    pairs = {pair: numeric + 1 + n for n, pair in enumerate(combinations(range(numeric), 2))
+             } if interactions else {}
+    products = [pairs.get((i, j), single[i]) for i, j in combinations(range(d), 2)
+                ] if interactions else []
+    return np.array([0, *single, *products, numeric + 1 + len(pairs)])
+
+
+def _alike(fold: np.ndarray, levels: np.ndarray) -> list[np.ndarray]:
+    """The rows of each fold that have equal ``levels``."""
+    keys = np.column_stack([fold, levels]).astype(np.float64)
+    keys = keys.view(np.dtype((np.void, keys.shape[1] * keys.itemsize))).ravel()
+    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    return np.split(np.argsort(group, kind="stable"), np.cumsum(sizes)[:-1])
+
+
 def predict(df: DataFrame, weights: np.ndarray, d: int, keep: Sequence[str],
             interactions: bool = True, base_col: str = "_base",
             out_col: str = "prediction") -> DataFrame:
@@ -136,7 +159,8 @@ class Grams:
 
 
 def fold_grams(df: DataFrame, d: int, interactions: bool = True, folds: int = 1,
-               base_col: str = "_base", t_col: str = "t", fold_col: str | None = None) -> Grams:
+               base_col: str = "_base", t_col: str = "t", fold_col: str | None = None,
+               levels: int = 0) -> Grams:
     """Summed ``Z'Z`` of every fold, stored once since each fit reads it.
 
     ``base_col`` holds the d base terms of each row; the constant and the pair
@@ -144,14 +168,32 @@ def fold_grams(df: DataFrame, d: int, interactions: bool = True, folds: int = 1,
     d values per row rather than the whole design. ``t_col`` is the target.
     Without ``fold_col`` every row counts in fold 0. Folds from ``folds`` on (test
     rows, say) are summed too, but belong to no other fold's complement.
+
+    The last ``levels`` base terms are indicators. Among rows that agree in them, every
+    term is a term of the other base terms times a constant, so the much smaller matrix
+    of those is summed and gives all cells.
     """
     p = 1 + d + (d * (d - 1) // 2 if interactions else 0)
     if p + 1 > MAX_TERMS:
         raise ValueError(f"{p} design terms exceed {MAX_TERMS}; the Gram matrix "
                          "grows with the square of the term count")
 
+    numeric, parts = d - levels, _numeric_parts(d, levels, interactions)
+
     def sums(batches: Iterator[pa.RecordBatch]) -> Vectors:
         grams: Vectors = {}
+        alike: dict[tuple[float, ...], np.ndarray] = {}
+
+        def spread() -> None:
+            for (f, *constants), part in alike.items():
+                factors = _design(np.array([[1.0] * numeric + constants]), interactions, more=1)[:, 0]
+                factors[-1] = 1.0
+                used = np.flatnonzero(factors)
+                at, factors = parts[used], factors[used]
+                g = grams.setdefault(int(f), np.zeros((p + 1, p + 1)))
+                g[np.ix_(used, used)] += part[np.ix_(at, at)] * np.outer(factors, factors)
+            alike.clear()
+
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -159,15 +201,19 @@ def fold_grams(df: DataFrame, d: int, interactions: bool = True, folds: int = 1,
             t = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
             fold = (batch.column(2).to_numpy(zero_copy_only=False)
                     if fold_col else np.zeros(batch.num_rows, dtype=np.int64))
-            for at in range(0, len(t), CHUNK):
-                rows = slice(at, at + CHUNK)
-                z = _design(base[rows], interactions, more=1)
-                z[-1] = t[rows]
-                found = np.unique(fold[rows])
-                for f in found:
-                    zf = z if len(found) == 1 else z[:, fold[rows] == f]
-                    g = grams.setdefault(int(f), np.zeros((p + 1, p + 1)))
-                    g += zf @ zf.T
+            for rows in _alike(fold, base[:, numeric:]):
+                key = (float(fold[rows[0]]), *base[rows[0], numeric:].tolist())
+                for at in range(0, len(rows), CHUNK):
+                    chunk = rows[at:at + CHUNK]
+                    z = _design(base[chunk, :numeric], interactions, more=1)
+                    z[-1] = t[chunk]
+                    if key in alike:
+                        alike[key] += z @ z.T
+                    else:
+                        alike[key] = z @ z.T
+            if sum(part.size for part in alike.values()) > MAX_CELLS:
+                spread()
+        spread()
         return {f: g[np.triu_indices(p + 1)] for f, g in grams.items()}
 
     def with_complements(block: Vectors) -> Vectors:

@@ -224,7 +224,8 @@ def fit_study(spark: SparkSession, base_dir: str, use_plan: bool = False,
     test_base = prep.base(prep.rows.filter(F.col("split") == "test"),
                           [F.lit(slots).alias("fold")])
     grams = ridge.fold_grams(train_base.unionByName(test_base), len(prep.spec.base_terms()),
-                             prep.spec.interactions, slots, fold_col="fold")
+                             prep.spec.interactions, slots, fold_col="fold",
+                             levels=len(prep.spec.onehot.terms()))
     cv = ridge.cross_validate(grams, [lam for _, lam in grid], rcond)
     return RidgeStudy(prep, grid, cv, grams.squared_errors(slots, cv.mean_weights()))
 
@@ -409,7 +410,8 @@ def gram_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _train_gram(prep: Prepared) -> ridge.Grams:
     train = prep.base(prep.rows.filter(F.col("split") == "train"))
-    return ridge.fold_grams(train, len(prep.spec.base_terms()), prep.spec.interactions)
+    return ridge.fold_grams(train, len(prep.spec.base_terms()), prep.spec.interactions,
+                            levels=len(prep.spec.onehot.terms()))
 
 
 def ridge_fit(spark: SparkSession, base_dir: str, lam: float = FIXED_LAMBDA) -> DataFrame:

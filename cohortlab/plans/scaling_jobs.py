@@ -46,7 +46,8 @@ def ridge_scaling_study(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = (prep.base(folded.select(*prep.rows.columns, "fold"), ["fold"])
             .unionByName(prep.base(test, [F.lit(slots).alias("fold")]))
             .unionByName(by_train.base(test, [F.lit(slots + 1).alias("fold")])))
-    grams = ridge.fold_grams(rows, len(prep.spec.base_terms()), folds=slots, fold_col="fold")
+    grams = ridge.fold_grams(rows, len(prep.spec.base_terms()), folds=slots, fold_col="fold",
+                             levels=len(prep.spec.onehot.terms()))
     n_test = prep.scaler.count("test")
 
     out = []
@@ -96,7 +97,8 @@ def ridge_rolling_backtest(spark: SparkSession, base_dir: str, classes: int = 3)
         grams = ridge.fold_grams(
             prep.base(folded.select(*prep.rows.columns, "fold"), ["fold"]).unionByName(
                 prep.base(prep.rows.filter(F.col("split") == "test"), [F.lit(slots).alias("fold")])),
-            len(prep.spec.base_terms()), folds=slots, fold_col="fold")
+            len(prep.spec.base_terms()), folds=slots, fold_col="fold",
+            levels=len(prep.spec.onehot.terms()))
         factors = deviation_factors(prep.spec, stats)
         cv = ridge.cross_validate(grams, [lam for _, lam in grid], ridge_jobs.RCOND, factors)
         held_out = cv.sse.sum(axis=1)

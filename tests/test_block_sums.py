@@ -71,3 +71,24 @@ def test_random_split_of_copies(spark):
     rows = spark.range(50).select(F.lit(1).alias("id"))
     roles = [r.role for r in random_split(rows, 20, 10).collect()]
     assert (roles.count("train"), roles.count("test")) == (20, 10)
+
+
+@pytest.mark.parametrize("kept", [0, ridge.MAX_CELLS])
+def test_indicators_give_the_same_matrix_as_whole_designs(spark, monkeypatch, kept):
+    # Made-up rows: two numbers, then two indicators that are never 1 together.
+    monkeypatch.setattr(ridge, "MAX_CELLS", kept)
+    rng = np.random.default_rng(5)
+    base = np.hstack([rng.normal(size=(60, 2)), np.eye(3)[rng.integers(0, 3, 60)][:, :2]])
+    rows = spark.createDataFrame([(b.tolist(), float(i), i % 2) for i, b in enumerate(base)],
+                                 "_base array<double>, t double, fold int")
+    for interactions in (True, False):
+        grams = ridge.fold_grams(rows, 4, interactions, 2, fold_col="fold", levels=2)
+        for fold in (0, 1):
+            chosen = np.arange(fold, 60, 2)
+            pairs = [base[:, i] * base[:, j] for i in range(4) for j in range(i + 1, 4)]
+            z = np.column_stack([np.ones(60), base, *(pairs if interactions else []),
+                                 np.arange(60.0)])[chosen]
+            got = np.zeros((z.shape[1],) * 2)
+            for r in grams.cells(fold).collect():
+                got[r["i"], r["j"]] = r["value"]
+            np.testing.assert_allclose(got, np.triu(z.T @ z), rtol=1e-9, atol=1e-9)
