@@ -130,6 +130,34 @@ def row_position(df: DataFrame, order: Sequence[str | Column], bucket: Column,
             .drop("_bucket", "_local", "_offset"))
 
 
+def rows_ahead(df: DataFrame, order: Sequence[str | Column], bucket: Column, group: str,
+               names: dict[object, str]) -> DataFrame:
+    """For each value of ``group`` in ``names``, a column of that name: how many rows of
+    that value come before this row in ``order`` (a total order).
+
+    Added up over some values, they are the row's position among the rows of those. So
+    one shuffle numbers the rows of every choice of groups. ``bucket`` as in
+    ``row_position``, whose way of dealing and counting this follows. ``df`` is read
+    three times.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def rows_of(value: object) -> Column:
+        return F.count(F.when(F.col(group) == F.lit(value), 1))
+
+    within = (Window.partitionBy("_bucket").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    numbered = (df.withColumn("_bucket", bucket).repartitionByRange(tasks, "_bucket")
+                .select("*", *[rows_of(v).over(within).alias(f"_in_{c}") for v, c in names.items()]))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(bucket.alias("_bucket"))
+               .agg(*[rows_of(v).alias(c) for v, c in names.items()])
+               .select("_bucket", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_to_{c}")
+                                    for c in names.values()]))
+    return numbered.join(F.broadcast(offsets), "_bucket").select(
+        *df.columns, *[(F.col(f"_to_{c}") + F.col(f"_in_{c}")).alias(c) for c in names.values()])
+
+
 def fold_layout(n: int, k: int = 10, scheme: str = "remainder") -> tuple[int, int]:
     """(rows per fold, number of fold slots) for ``n`` rows.
 

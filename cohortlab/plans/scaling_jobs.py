@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import ridge
 from cohortlab.operators.features import DesignSpec, Scaler, pair_terms
+from cohortlab.operators.splits import (fold_layout, hex_prefix_bucket, kfold_assign, rows_ahead,
+                                        seeded_shuffle)
 from cohortlab.plans import draft, ridge_jobs
 from cohortlab.session import reliable_checkpoint
 from cohortlab.sources.tables import read_table
@@ -79,24 +81,30 @@ def ridge_rolling_backtest(spark: SparkSession, base_dir: str, classes: int = 3)
     error of always predicting their mean. Everything is scaled by standard
     deviations of the train rows, so no year's outcome reaches its own model.
 
-    The players' current rows are found once for all years."""
+    The players' current rows are found, shuffled and numbered once for all years: a
+    row's place among some classes is the sum of its places in each."""
     years = [r[0] for r in read_table(spark, base_dir, draft.PREPROCESSED, ["draft_year"])
              .distinct().collect()]
     rows = reliable_checkpoint(ridge_jobs.regression_rows(spark, base_dir, years, []))
     seen = {r[0] for r in rows.select("draft_year").distinct().collect()}
+    ahead = {y: f"_ahead_{y}" for y in sorted(seen)}
+    rows = reliable_checkpoint(rows_ahead(
+        seeded_shuffle(rows, "id", ridge_jobs.SEED), ["shuffle_key", "id"],
+        hex_prefix_bucket("shuffle_key"), "draft_year", ahead).drop("shuffle_key"))
     grid = ridge_jobs.lambda_grid(spark, base_dir)
     out = []
     for year in sorted(y for y in seen if seen.issuperset(range(y - classes, y))):
         prep = ridge_jobs.prepare(spark, base_dir, rows=rows.filter(
             F.col("draft_year").between(year - classes, year)).withColumn(
-            "split", F.when(F.col("draft_year") == year, "test").otherwise("train")))
+            "split", F.when(F.col("draft_year") == year, "test").otherwise("train")).withColumn(
+            "pos", sum(F.col(ahead[y]) for y in range(year - classes, year))))
         stats, of_test = prep.scaler.stats["train"], prep.scaler.stats["test"][draft.TARGET]
-        n_test = prep.scaler.count("test")
+        n_train, n_test = prep.scaler.count("train"), prep.scaler.count("test")
         prep = replace(prep, scaler=replace(prep.scaler, by=None, stats={None: stats}))
-        folded, n_train, slots = ridge_jobs.folded_train(prep)
+        _, slots = fold_layout(n_train, ridge_jobs.FOLDS)
+        fold = F.when(F.col("split") == "test", slots).otherwise(F.col("fold")).alias("fold")
         grams = ridge.fold_grams(
-            prep.base(folded.select(*prep.rows.columns, "fold"), ["fold"]).unionByName(
-                prep.base(prep.rows.filter(F.col("split") == "test"), [F.lit(slots).alias("fold")])),
+            prep.base(kfold_assign(prep.rows, n_train, ridge_jobs.FOLDS), [fold]),
             len(prep.spec.base_terms()), folds=slots, fold_col="fold",
             levels=len(prep.spec.onehot.terms()))
         factors = deviation_factors(prep.spec, stats)

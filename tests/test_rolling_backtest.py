@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.operators import ridge
+from cohortlab.operators.splits import hex_prefix_bucket, row_position, rows_ahead, seeded_shuffle
 from cohortlab.plans import draft, ridge_jobs
 from cohortlab.plans.scaling_jobs import ridge_rolling_backtest, ridge_scaling_study
 
@@ -26,6 +28,23 @@ def test_years(spark, small_dir):
         (chosen.validation_rmse, chosen.test_rmse), rel=1e-6)
 
 
+def test_rows_of_all_years_are_numbered_once(spark, small_dir, monkeypatch):
+    """The backtest numbers no year's rows by themselves."""
+    monkeypatch.setattr(ridge_jobs, "number_rows", None)
+    assert ridge_rolling_backtest(spark, small_dir).count() > 1
+
+
+def test_places_among_groups_add_up_to_positions(spark):
+    rows = seeded_shuffle(spark.range(500).withColumn("year", (F.col("id") * 7 % 5).cast("int")))
+    order, bucket = ["shuffle_key", "id"], hex_prefix_bucket("shuffle_key", 1)
+    ahead = rows_ahead(rows, order, bucket, "year", {y: f"y{y}" for y in range(5)})
+    for years in ([0], [1, 2, 3], [0, 4]):
+        some = F.col("year").isin(years)
+        want = row_position(rows.filter(some), order, bucket).select("id", "pos").collect()
+        got = ahead.filter(some).select("id", sum(F.col(f"y{y}") for y in years).alias("pos")).collect()
+        assert sorted(got) == sorted(want) and len(got) == 100 * len(years)
+
+
 def test_fit_without_a_matrix_gives_the_same_weights(spark, small_dir, monkeypatch):
     """Few terms, so that both ways can fit them."""
     prep = ridge_jobs.prepare(spark, small_dir, interactions=False)
