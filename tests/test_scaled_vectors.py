@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import mlp, ridge
 from cohortlab.operators.features import OneHot, Scaler
+from cohortlab.operators.stats import moments, moments_of_many
 from cohortlab.plans import ridge_jobs
 
 HUGE_METHOD = 8000  # bytes of one method, beyond which the JVM only interprets it
@@ -73,3 +74,15 @@ def test_large_networks_are_summed_by_spark(spark, monkeypatch):
     many = mlp.fit(rows, 2, cfg, 3, 2, model=F.col("id") % 2)
     np.testing.assert_allclose(few.params, many.params, rtol=1e-7, atol=1e-10)
     assert few.history[-1] == pytest.approx(many.history[-1])
+
+
+def test_moments_of_many_columns_equal_those_of_few(spark):
+    # Made-up values with a gap, a NaN and a column without any value.
+    rows = spark.createDataFrame(
+        [("a", 1.0, None, 3), ("a", 4.0, None, 5), ("b", float("nan"), None, 1), (None, None, None, 3)],
+        "g string, x double, y double, n int")
+    for by in ([], ["g"]):
+        few, many = ({(r["g"] if by else None, r["column"]): (r["n"], r["mean"], r["variance"])
+                      for r in make(rows, ["x", "y", "n"], by).collect()}
+                     for make in (moments, moments_of_many))
+        assert many == few
