design_matrix: multiply each base term by the terms after it

Symptom: writing the design vectors took most of the CPU time of design_matrix, and more than half of that went into making the pair products.
Evidence: every product looked up both of its factors by a place worked out with a division and a remainder, from a list of all pairs inside the expression; with ten times the rows of sf0.1 that stage took 89 s of JVM CPU.
Fix: each base term is multiplied by the slice of terms that follow it, so nothing is looked up for a product and the expression no longer grows with the number of terms.
Effect: at 1 GB of input CPU 1135 -> 971 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 60 -> 48 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5835 -> 4284 s, shuffle 6.22 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 58 -> 43 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1175 -> 868 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -188,12 +188,11 @@ def pair_terms(names: Sequence[str]) -> list[tuple[int, int, str]]:
 
 def with_pairs(base: Column, d: int) -> Column:
     """``base`` (an array of d values) followed by the product of every pair
-    i < j, in ``pair_terms`` order. One higher-order expression, whatever d."""
-    idx = F.array(*[F.lit(i * d + j) for i, j, _ in pair_terms(["x"] * d)])
-    products = F.transform(
-        idx, lambda k: F.element_at(base, (k / d).cast("int") + 1)
-        * F.element_at(base, (k % d).cast("int") + 1))
-    return F.concat(base, products)
+    i < j, in ``pair_terms`` order. Each value meets those after it, so the
+    expression is the same whatever d and no place is looked up for a product."""
+    products = F.transform(base, lambda x, i: F.transform(
+        F.slice(base, i + 2, F.lit(d)), lambda y: x * y))
+    return F.concat(base, F.flatten(products))
 
 
 @dataclass(frozen=True)

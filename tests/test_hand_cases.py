@@ -101,6 +101,24 @@ def test_pairwise_products(spark):
     assert [n for _, _, n in pair_terms(["a", "b", "c"])] == ["a_b", "a_c", "b_c"]
 
 
+def test_pairwise_products_of_odd_rows(spark):
+    rows = [[2.0, None, -3.0, 0.0], [None] * 4, [float("inf"), 0.0, 1.0, 2.0], None]
+    df = spark.createDataFrame([(r,) for r in rows], "b array<double>")
+    gap, empty, endless, none = (r[0] for r in df.select(with_pairs(F.col("b"), 4)).collect())
+    assert gap == [*rows[0], None, -6.0, 0.0, None, None, -0.0] and str(gap[-1]) == "-0.0"
+    assert empty == [None] * 10 and none is None
+    assert np.isnan(endless[4]) and endless[5:] == [float("inf"), float("inf"), 0.0, 0.0, 2.0]
+    for few in ([], [7.0]):
+        one = spark.createDataFrame([(few,)], "b array<double>")
+        assert one.select(with_pairs(F.col("b"), len(few))).first()[0] == few
+
+
+def test_pairwise_products_need_no_list_of_pairs(spark):
+    """The expression is as long for many terms as for few."""
+    few, many = (len(str(with_pairs(F.col("b"), d))) for d in (10, 99))
+    assert few == many
+
+
 def _gram(x, t):
     z = np.hstack([np.ones((len(t), 1)), np.asarray(x)[:, None] if np.ndim(x) == 1 else x,
                    np.asarray(t)[:, None]])
