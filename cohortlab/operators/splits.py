@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -131,7 +131,8 @@ def row_position(df: DataFrame, order: Sequence[str | Column], bucket: Column,
 
 
 def rows_ahead(df: DataFrame, order: Sequence[str | Column], bucket: Column, group: str,
-               names: dict[object, str]) -> DataFrame:
+               names: dict[object, str],
+               keyed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """For each value of ``group`` in ``names``, a column of that name: how many rows of
     that value come before this row in ``order`` (a total order).
 
@@ -139,6 +140,10 @@ def rows_ahead(df: DataFrame, order: Sequence[str | Column], bucket: Column, gro
     one shuffle numbers the rows of every choice of groups. ``bucket`` as in
     ``row_position``, whose way of dealing and counting this follows. ``df`` is read
     three times.
+
+    ``keyed`` adds columns for ``order`` and ``bucket`` that follow from the row itself
+    (``seeded_shuffle``). They are made on both sides of the shuffle, so they don't travel,
+    and aren't part of the result.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -147,10 +152,12 @@ def rows_ahead(df: DataFrame, order: Sequence[str | Column], bucket: Column, gro
 
     within = (Window.partitionBy("_bucket").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
-    numbered = (df.withColumn("_bucket", bucket).repartitionByRange(tasks, "_bucket")
-                .select("*", *[rows_of(v).over(within).alias(f"_in_{c}") for v, c in names.items()]))
+    dealt = (keyed(df).select(*df.columns, bucket.alias("_bucket"))
+             .repartitionByRange(tasks, "_bucket"))
+    numbered = keyed(dealt).select(
+        "*", *[rows_of(v).over(within).alias(f"_in_{c}") for v, c in names.items()])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (df.groupBy(bucket.alias("_bucket"))
+    offsets = (keyed(df).groupBy(bucket.alias("_bucket"))
                .agg(*[rows_of(v).alias(c) for v, c in names.items()])
                .select("_bucket", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_to_{c}")
                                     for c in names.values()]))

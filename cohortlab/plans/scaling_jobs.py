@@ -85,12 +85,13 @@ def ridge_rolling_backtest(spark: SparkSession, base_dir: str, classes: int = 3)
     row's place among some classes is the sum of its places in each."""
     years = [r[0] for r in read_table(spark, base_dir, draft.PREPROCESSED, ["draft_year"])
              .distinct().collect()]
-    rows = reliable_checkpoint(ridge_jobs.regression_rows(spark, base_dir, years, []))
+    rows = reliable_checkpoint(ridge_jobs.regression_rows(spark, base_dir, years, [])
+                               .drop(draft.LOADED_AT, "split"))
     seen = {r[0] for r in rows.select("draft_year").distinct().collect()}
     ahead = {y: f"_ahead_{y}" for y in sorted(seen)}
     rows = reliable_checkpoint(rows_ahead(
-        seeded_shuffle(rows, "id", ridge_jobs.SEED), ["shuffle_key", "id"],
-        hex_prefix_bucket("shuffle_key"), "draft_year", ahead).drop("shuffle_key"))
+        rows, ["shuffle_key", "id"], hex_prefix_bucket("shuffle_key"), "draft_year", ahead,
+        lambda some: seeded_shuffle(some, "id", ridge_jobs.SEED)))
     grid = ridge_jobs.lambda_grid(spark, base_dir)
     out = []
     for year in sorted(y for y in seen if seen.issuperset(range(y - classes, y))):

@@ -1,12 +1,14 @@
 """The ridge study year by year against its single-year form and plain counts."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.operators import ridge
 from cohortlab.operators.splits import hex_prefix_bucket, row_position, rows_ahead, seeded_shuffle
-from cohortlab.plans import draft, ridge_jobs
+from cohortlab.plans import draft, ridge_jobs, scaling_jobs
 from cohortlab.plans.scaling_jobs import ridge_rolling_backtest, ridge_scaling_study
 
 
@@ -34,6 +36,30 @@ def test_rows_of_all_years_are_numbered_once(spark, small_dir, monkeypatch):
     assert ridge_rolling_backtest(spark, small_dir).count() > 1
 
 
+def test_only_what_the_fits_read_is_dealt_out(spark, small_dir, monkeypatch):
+    """Neither load times nor shuffle keys travel with the numbered rows."""
+    stored, store = [], scaling_jobs.reliable_checkpoint
+    monkeypatch.setattr(scaling_jobs, "reliable_checkpoint", lambda df: stored.append(df) or store(df))
+    ridge_rolling_backtest(spark, small_dir)
+    plan = stored[-1]._jdf.queryExecution().optimizedPlan().toString()
+    dealt = re.search(r"RepartitionByExpression .*\n.*Project \[(.*)\]", plan)[1]
+    assert set(re.findall(r"(\w+)#", dealt)) == {"_bucket", "id", "draft_year", *draft.REG_USED}
+
+
+def test_places_by_keys_made_on_both_sides(spark):
+    """Repeated and missing ids and groups get the places they get with stored keys."""
+    rows = spark.range(60).select(F.when(F.col("id") % 9 > 0, F.col("id") % 40).alias("id"),
+                                  F.when(F.col("id") % 7 > 0, F.col("id") % 3).alias("year"))
+    order, bucket, names = ["shuffle_key", "id"], hex_prefix_bucket("shuffle_key", 1), {0: "a", 2: "b"}
+    stored = rows_ahead(seeded_shuffle(rows), order, bucket, "year", names).drop("shuffle_key")
+    made = rows_ahead(rows, order, bucket, "year", names, seeded_shuffle)
+    assert made.columns == ["id", "year", "a", "b"]
+    # Rows of one id have no order among themselves, so their places are compared as a set.
+    places = [df.groupBy("id").agg(F.sort_array(F.collect_list("year")), F.min("a"), F.min("b"))
+              .collect() for df in (stored, made)]
+    assert sorted(places[0], key=str) == sorted(places[1], key=str) and len(places[0]) > 30
+
+
 def test_places_among_groups_add_up_to_positions(spark):
     rows = seeded_shuffle(spark.range(500).withColumn("year", (F.col("id") * 7 % 5).cast("int")))
     order, bucket = ["shuffle_key", "id"], hex_prefix_bucket("shuffle_key", 1)
